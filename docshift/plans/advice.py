@@ -110,3 +110,42 @@ def migration_advisor(spark: SparkSession, tables_dir: str) -> DataFrame:
             "savings", "savings_pct", "embedded_edges", "referenced_edges",
         )
     )
+
+
+# Reference SQL for the log-only decisions, for checking the jobs above.
+RECOMMEND_STORE_MODEL_SQL = """
+WITH s AS (
+  SELECT round(CAST(count(*) FILTER (WHERE is_join) AS DOUBLE) / count(*), 4) AS jr,
+         CAST(count(*) FILTER (WHERE is_write) AS DOUBLE) / count(*) AS ws
+  FROM query_log HAVING count(*) > 0)
+SELECT jr AS join_ratio,
+       CASE WHEN jr > 0.20 THEN 'document' WHEN jr < 0.10 THEN 'key-value' ELSE 'document' END AS model,
+       CASE WHEN jr > 0.20 THEN round(least(0.95, 0.60 + jr), 3) WHEN jr < 0.10 THEN 0.70 ELSE 0.5 END AS confidence,
+       round(ws, 4) AS write_share, ws > 0.60 AS wide_column_flag
+FROM s
+"""
+
+DAILY_STORE_RECOMMENDATION_SQL = """
+WITH s AS (
+  SELECT CAST(ts AS DATE) AS day, count(*) AS queries,
+         round(CAST(count(*) FILTER (WHERE is_join) AS DOUBLE) / count(*), 4) AS jr,
+         CAST(count(*) FILTER (WHERE is_write) AS DOUBLE) / count(*) AS ws
+  FROM query_log GROUP BY CAST(ts AS DATE))
+SELECT day, CAST(queries AS BIGINT) AS queries, jr AS join_ratio,
+       CASE WHEN jr > 0.20 THEN 'document' WHEN jr < 0.10 THEN 'key-value' ELSE 'document' END AS model,
+       CASE WHEN jr > 0.20 THEN round(least(0.95, 0.60 + jr), 3) WHEN jr < 0.10 THEN 0.70 ELSE 0.5 END AS confidence,
+       ws > 0.60 AS wide_column_flag
+FROM s
+"""
+
+ESTIMATE_IO_SQL = """
+WITH s AS (
+  SELECT count(*) FILTER (WHERE NOT is_write) AS r, count(*) FILTER (WHERE is_write) AS w,
+         date_diff('day', min(CAST(ts AS DATE)), max(CAST(ts AS DATE))) + 1 AS days
+  FROM query_log HAVING count(*) > 0)
+SELECT CAST(days AS INTEGER) AS days,
+       CAST(floor(CAST(r AS DOUBLE) / days * 30) AS BIGINT) AS monthly_reads,
+       CAST(floor(CAST(w AS DOUBLE) / days * 30) AS BIGINT) AS monthly_writes,
+       round(floor(CAST(r AS DOUBLE) / days * 30) * 2.5 * 0.10 / (1024.0 * 1024.0), 4) AS egress_gb
+FROM s
+"""

@@ -139,3 +139,66 @@ def export_document_collections(spark: SparkSession, tables_dir: str) -> DataFra
     users, products, orders, lines, reviews, events = _shop(spark, tables_dir, *M.SHOP_TABLES)
     target = scratch_dir(spark, "document_export")
     return export_collections(spark, users, products, orders, lines, reviews, events, target)
+
+
+# Reference SQL: the flat joins the nested documents must agree with.
+CUSTOMER_ORDER_SUMMARY_SQL = """
+WITH o AS (SELECT user_id, count(*) AS order_count FROM purchase_orders WHERE user_id IS NOT NULL GROUP BY user_id),
+l AS (SELECT o.user_id, count(*) AS item_count, sum(CAST(l.subtotal AS DECIMAL(38,6))) AS spend
+      FROM order_lines l JOIN purchase_orders o ON l.order_id = o.id GROUP BY o.user_id)
+SELECT u.id AS user_id, CAST(coalesce(o.order_count, 0) AS BIGINT) AS order_count,
+       CAST(coalesce(l.item_count, 0) AS BIGINT) AS item_count,
+       CAST(round(coalesce(l.spend, 0), 2) AS DOUBLE) AS spend
+FROM user_accounts u LEFT JOIN o ON o.user_id = u.id LEFT JOIN l ON l.user_id = u.id
+"""
+
+FLATTEN_ORDER_ITEMS_SQL = """
+SELECT l.id AS item_id, l.order_id, l.product_id, l.quantity, l.unit_price, l.subtotal
+FROM order_lines l JOIN purchase_orders o ON l.order_id = o.id JOIN user_accounts u ON o.user_id = u.id
+"""
+
+SPLIT_OVERFLOW_SQL = """
+SELECT u.id AS user_id, CAST(coalesce(c.n, 0) AS BIGINT) AS order_count,
+       CASE WHEN coalesce(c.n, 0) <= 100 THEN 'embed' ELSE 'reference' END AS mode
+FROM user_accounts u
+LEFT JOIN (SELECT user_id, count(*) AS n FROM purchase_orders WHERE user_id IS NOT NULL GROUP BY user_id) c
+  ON c.user_id = u.id
+"""
+
+EXPIRE_EVENTS_SQL = """
+SELECT * FROM site_events WHERE timestamp IS NULL OR timestamp >= TIMESTAMP '2023-10-17 00:00:00'
+"""
+
+CHECK_UNIQUE_KEYS_SQL = """
+SELECT 'users.user_id' AS path, CAST(id AS VARCHAR) AS value, CAST(count(*) AS BIGINT) AS occurrences
+FROM user_accounts WHERE id IS NOT NULL GROUP BY id HAVING count(*) > 1
+UNION ALL
+SELECT 'users.email', email, CAST(count(*) AS BIGINT) FROM user_accounts
+WHERE email IS NOT NULL GROUP BY email HAVING count(*) > 1
+UNION ALL
+SELECT 'products.product_id', CAST(id AS VARCHAR), CAST(count(*) AS BIGINT) FROM catalog_products
+WHERE id IS NOT NULL GROUP BY id HAVING count(*) > 1
+UNION ALL
+SELECT 'products.name', name, CAST(count(*) AS BIGINT) FROM catalog_products
+WHERE name IS NOT NULL GROUP BY name HAVING count(*) > 1
+"""
+
+RECONCILE_COUNTS_SQL = """
+WITH c AS (
+  SELECT (SELECT count(*) FROM user_accounts) AS su,
+         (SELECT count(*) FROM purchase_orders) AS so,
+         (SELECT count(*) FROM order_lines) AS si,
+         (SELECT count(*) FROM purchase_orders o JOIN user_accounts u ON o.user_id = u.id) AS eo,
+         (SELECT count(*) FROM order_lines l JOIN purchase_orders o ON l.order_id = o.id
+                                             JOIN user_accounts u ON o.user_id = u.id) AS ei)
+SELECT 'users' AS level, CAST(su AS BIGINT) AS source_rows, CAST(su AS BIGINT) AS embedded_rows,
+       CAST(0 AS BIGINT) AS lost_rows, true AS matches FROM c
+UNION ALL SELECT 'orders', so, eo, so - eo, so = eo FROM c
+UNION ALL SELECT 'items', si, ei, si - ei, si = ei FROM c
+"""
+
+PRODUCT_SUMMARY_SQL = """
+SELECT p.id AS product_id, avg(r.rating) AS avg_rating, CAST(count(r.id) AS BIGINT) AS total_reviews,
+       max(r.created_at) AS last_updated
+FROM catalog_products p LEFT JOIN product_reviews r ON r.product_id = p.id GROUP BY p.id
+"""

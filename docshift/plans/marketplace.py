@@ -100,3 +100,24 @@ def import_marketplace(spark: SparkSession, raw_dir: str, target: str) -> DataFr
 def marketplace_import(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Import the raw export of ``tables_dir`` into a fresh folder of the shared scratch space."""
     return import_marketplace(spark, tables_dir, scratch_dir(spark, "marketplace_import"))
+
+
+# Reference SQL for the jobs above whose every value is fixed by the source rows.
+ASSIGN_SURROGATE_KEYS_SQL = """
+WITH n AS (SELECT customer_unique_id, row_number() OVER (ORDER BY customer_id) AS id FROM mkt_customers)
+SELECT customer_unique_id, CAST(max(id) AS BIGINT) AS id FROM n GROUP BY customer_unique_id
+"""
+
+PRICE_ORDER_ITEMS_SQL = """
+WITH p AS (SELECT id, CASE WHEN isnan(price) THEN NULL ELSE price END AS price FROM catalog_products)
+SELECT l.id, l.order_id, l.product_id, l.quantity, p.price AS unit_price,
+       CAST(round(CAST(p.price AS DECIMAL(38,10)) * l.quantity, 2) AS DOUBLE) AS subtotal
+FROM order_lines l JOIN p ON l.product_id = p.id
+"""
+
+BACKFILL_ORDER_TOTALS_SQL = """
+SELECT o.id, o.user_id, o.status, CAST(round(t.total, 2) AS DOUBLE) AS total_amount, o.created_at
+FROM purchase_orders o
+LEFT JOIN (SELECT order_id, sum(CAST(subtotal AS DECIMAL(38,10))) AS total FROM order_lines GROUP BY order_id) t
+  ON t.order_id = o.id
+"""

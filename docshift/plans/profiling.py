@@ -49,3 +49,46 @@ def check_relationships(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 def measure_fanout(spark: SparkSession, tables_dir: str) -> DataFrame:
     return P.measure_fanout(_sources(spark, tables_dir, M.SHOP_TABLES), M.SHOP_EDGES)
+
+
+# Reference SQL for the key and relationship checks, one branch per declared key or edge.
+_FANOUT_BRANCH = """
+SELECT '{parent}' AS parent_table, '{child}' AS child_table, '{column}' AS child_column,
+       round(CAST(coalesce(sum(c.n), 0) AS DOUBLE) / count(*), 4) AS mean_fanout,
+       CAST(coalesce(max(c.n), 0) AS BIGINT) AS max_fanout,
+       CAST(count(*) FILTER (WHERE c.n IS NULL) AS BIGINT) AS childless_parents
+FROM (SELECT DISTINCT {parent_column} AS k FROM {parent} WHERE {parent_column} IS NOT NULL) p
+LEFT JOIN (SELECT {column} AS k, count(*) AS n FROM {child} WHERE {column} IS NOT NULL GROUP BY {column}) c
+  ON c.k = p.k
+"""
+
+MEASURE_FANOUT_SQL = " UNION ALL ".join(
+    _FANOUT_BRANCH.format(parent=e.parent, child=e.child, column=e.column, parent_column=e.parent_column)
+    for e in M.SHOP_EDGES
+)
+
+_RELATIONSHIP_BRANCH = """
+SELECT '{child}' AS child_table, '{column}' AS child_column, '{parent}' AS parent_table,
+       '{parent_column}' AS parent_column,
+       CAST(count(*) AS BIGINT) AS child_rows,
+       CAST(count(*) FILTER (WHERE c.{column} IS NULL) AS BIGINT) AS null_keys,
+       CAST(count(*) FILTER (WHERE c.{column} IS NOT NULL AND p.k IS NULL) AS BIGINT) AS orphan_rows,
+       CAST(count(DISTINCT c.{column}) FILTER (WHERE c.{column} IS NOT NULL AND p.k IS NULL) AS BIGINT) AS orphan_keys
+FROM {child} c LEFT JOIN (SELECT DISTINCT {parent_column} AS k FROM {parent}) p ON c.{column} = p.k
+"""
+
+CHECK_RELATIONSHIPS_SQL = " UNION ALL ".join(
+    _RELATIONSHIP_BRANCH.format(parent=e.parent, child=e.child, column=e.column, parent_column=e.parent_column)
+    for e in M.DECLARED_EDGES
+)
+
+_PRIMARY_KEY_BRANCH = """
+SELECT '{table}' AS table_name, '{column}' AS column_name,
+       CASE WHEN count(*) = 0 THEN 0.0 ELSE CAST(count(DISTINCT {column}) AS DOUBLE) / count(*) END AS distinct_ratio,
+       count(*) > 0 AND CAST(count(DISTINCT {column}) AS DOUBLE) / count(*) > 0.95 AS is_primary_key
+FROM {table}
+"""
+
+DETECT_PRIMARY_KEYS_SQL = " UNION ALL ".join(
+    _PRIMARY_KEY_BRANCH.format(table=t, column=c) for t, c in M.DECLARED_KEYS.items()
+)

@@ -100,3 +100,88 @@ def find_embedded_order(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 def buyers_of_product(spark: SparkSession, tables_dir: str, product_id: int = 5) -> DataFrame:
     return S.buyers_of_product(build_user_documents(spark, tables_dir), product_id)
+
+
+# Reference SQL for the jobs above, over the shop tables as views of the same names.
+LOOKUP_BY_KEY_SQL = "SELECT * FROM user_accounts WHERE id IN (3, 17, 25, 40, 999999999999)"
+
+LOOKUP_USER_BY_EMAIL_SQL = """
+SELECT * FROM user_accounts WHERE email IN (
+  SELECT email FROM user_accounts WHERE id IN (3, 17, 25) AND email IS NOT NULL
+  UNION ALL SELECT 'nobody@example.com')
+"""
+
+CHILDREN_OF_SQL = "SELECT * FROM purchase_orders WHERE user_id IN (3, 17, 999999999999)"
+
+FILTER_BY_ATTRIBUTES_SQL = "SELECT * FROM catalog_products WHERE category = 'Electronics'"
+
+PRODUCTS_IN_PRICE_RANGE_SQL = """
+SELECT * FROM catalog_products WHERE NOT isnan(price) AND price >= 100.0 AND price <= 200.0
+"""
+
+ORDERS_WITH_ITEMS_SQL = """
+SELECT o.id AS order_id, o.user_id, o.status, o.created_at, l.id AS item_id, l.product_id, l.quantity,
+       l.unit_price, l.subtotal
+FROM purchase_orders o JOIN order_lines l ON l.order_id = o.id WHERE o.user_id IN (3, 17)
+"""
+
+ITEMS_WITH_PRODUCTS_SQL = """
+SELECT l.id AS item_id, l.order_id, l.product_id, l.quantity, l.unit_price, l.subtotal, p.name, p.category, p.price
+FROM order_lines l JOIN catalog_products p ON l.product_id = p.id WHERE l.order_id IN (1, 2, 3, 100)
+"""
+
+REVIEWS_WITH_AUTHOR_SQL = """
+SELECT r.id AS review_id, r.product_id, r.user_id, r.rating, r.review_text, r.created_at, u.name AS author_name
+FROM product_reviews r JOIN user_accounts u ON r.user_id = u.id WHERE r.product_id IN (5, 7)
+"""
+
+USER_FULL_PROFILE_SQL = """
+SELECT u.id AS user_id, u.name, u.email, o.id AS order_id, o.status, l.id AS item_id, l.product_id, l.quantity,
+       l.subtotal, p.name AS product_name
+FROM user_accounts u JOIN purchase_orders o ON o.user_id = u.id JOIN order_lines l ON l.order_id = o.id
+JOIN catalog_products p ON p.id = l.product_id
+WHERE u.id IN (3, 17)
+"""
+
+AVG_RATING_BY_PRODUCT_SQL = """
+SELECT product_id, avg(rating) AS avg_rating, CAST(count(*) AS BIGINT) AS review_count
+FROM product_reviews WHERE product_id IS NOT NULL GROUP BY product_id
+"""
+
+ORDER_COUNT_BY_USER_SQL = """
+SELECT user_id, CAST(count(*) AS BIGINT) AS order_count FROM purchase_orders WHERE user_id IS NOT NULL GROUP BY user_id
+"""
+
+SALES_BY_PRODUCT_SQL = """
+SELECT product_id, CAST(count(*) AS BIGINT) AS lines, CAST(sum(quantity) AS BIGINT) AS units,
+       CAST(round(sum(CAST(subtotal AS DECIMAL(38,6))), 2) AS DOUBLE) AS revenue
+FROM order_lines GROUP BY product_id
+"""
+
+RECENT_EVENTS_SQL = """
+WITH d AS (SELECT DISTINCT user_id, id, timestamp, event_type, product_id FROM site_events WHERE user_id IS NOT NULL),
+r AS (SELECT *, row_number() OVER (PARTITION BY user_id ORDER BY timestamp DESC NULLS LAST, id DESC) AS rk FROM d)
+SELECT user_id, CAST(rk AS INTEGER) AS rank, id AS event_id, timestamp, event_type, product_id FROM r WHERE rk <= 50
+"""
+
+TOP_RATED_PRODUCTS_SQL = """
+WITH s AS (
+  SELECT p.id AS product_id, p.name, avg(r.rating) AS avg_rating, CAST(count(r.id) AS BIGINT) AS total_reviews
+  FROM catalog_products p LEFT JOIN product_reviews r ON r.product_id = p.id GROUP BY p.id, p.name)
+SELECT CAST(row_number() OVER (ORDER BY avg_rating DESC NULLS LAST, product_id) AS INTEGER) AS rank,
+       product_id, name, avg_rating, total_reviews
+FROM s ORDER BY rank LIMIT 10
+"""
+
+FIND_EMBEDDED_ORDER_SQL = """
+SELECT o.user_id, o.id AS order_id, o.status, o.total_amount,
+       CAST((SELECT count(*) FROM order_lines l WHERE l.order_id = o.id) AS INTEGER) AS item_count
+FROM purchase_orders o JOIN user_accounts u ON o.user_id = u.id
+WHERE o.id IN (1, 2, 100, 999999999999)
+"""
+
+BUYERS_OF_PRODUCT_SQL = """
+SELECT DISTINCT u.id AS user_id
+FROM user_accounts u JOIN purchase_orders o ON o.user_id = u.id JOIN order_lines l ON l.order_id = o.id
+WHERE l.product_id = 5
+"""

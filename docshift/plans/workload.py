@@ -35,3 +35,42 @@ def hot_queries(spark: SparkSession, tables_dir: str, k: int = 5) -> DataFrame:
 
 def access_patterns(spark: SparkSession, tables_dir: str) -> DataFrame:
     return W.access_patterns(_log(spark, tables_dir))
+
+
+# Reference SQL over the log, for checking the jobs above.
+TABLE_ACCESS_SQL = """
+WITH h AS (SELECT t AS table_name, count(*) AS hits FROM (SELECT unnest(tables) AS t FROM query_log) GROUP BY t)
+SELECT table_name, CAST(hits AS BIGINT) AS hits,
+       round(CAST(hits AS DOUBLE) / (SELECT max(hits) FROM h), 4) AS ratio
+FROM h
+"""
+
+JOIN_PAIRS_SQL = """
+WITH e AS (SELECT query_id, unnest(tables) AS x FROM query_log WHERE is_join),
+p AS (SELECT DISTINCT a.query_id, a.x AS table_a, b.x AS table_b
+      FROM e a JOIN e b ON a.query_id = b.query_id AND a.x < b.x)
+SELECT table_a, table_b, CAST(count(*) AS BIGINT) AS pair_count,
+       round(CAST(count(*) AS DOUBLE) / (SELECT count(*) FROM query_log), 4) AS ratio
+FROM p GROUP BY table_a, table_b
+"""
+
+JOIN_RATIO_SQL = """
+SELECT CAST(count(*) AS BIGINT) AS queries,
+       CAST(count(*) FILTER (WHERE is_join) AS BIGINT) AS join_queries,
+       CASE WHEN count(*) > 0 THEN round(CAST(count(*) FILTER (WHERE is_join) AS DOUBLE) / count(*), 4) END AS join_ratio
+FROM query_log
+"""
+
+READ_WRITE_MIX_SQL = """
+WITH s AS (SELECT count(*) AS total, count(*) FILTER (WHERE is_write) AS writes FROM query_log)
+SELECT CAST(total AS BIGINT) AS total, CAST(total - writes AS BIGINT) AS reads, CAST(writes AS BIGINT) AS writes,
+       CASE WHEN writes > 0 THEN round(CAST(total - writes AS DOUBLE) / writes, 2) END AS reads_per_write,
+       CASE WHEN total > 0 THEN round(CAST(writes AS DOUBLE) / total, 4) END AS write_share
+FROM s
+"""
+
+HOT_QUERIES_SQL = """
+SELECT CAST(row_number() OVER (ORDER BY count(*) DESC, statement) AS INTEGER) AS rank, statement,
+       CAST(count(*) AS BIGINT) AS query_count
+FROM query_log GROUP BY statement ORDER BY rank LIMIT 5
+"""
