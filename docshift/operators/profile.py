@@ -1,12 +1,12 @@
 """Profiling source tables: sizes, nulls, cardinality, types, keys and relationships.
 
-Every measure is an aggregate.  Per-table measures (rows, bytes, nulls, type fits)
-are one pass per table with map-side partial aggregation.  Exact distinct counts
-are one aggregate *per column*, unioned: each branch reads a single Parquet column
-and shuffles only that column's locally de-duplicated values, which avoids the
-row copies Spark's ``Expand`` makes for several ``count(DISTINCT ...)`` in one
-aggregate.  Foreign-key checks first reduce the child to (key, count) pairs, so a
-hot key costs one row, never a hot partition.
+Every measure is an aggregate.  Per-table measures (rows, bytes, nulls) are one
+pass per table with map-side partial aggregation.  Distinct counts and type fits
+unpivot all columns of all tables to (table, column, exact text) in the scan stage
+and aggregate once: repeats are removed inside each task before the shuffle, which
+is spread over (table, column, value), so a column with one dominant value costs
+one row per task.  Foreign-key checks first reduce the child to (key, count) pairs,
+so a hot key costs one row, never a hot partition.
 """
 
 from __future__ import annotations
@@ -36,8 +36,71 @@ def _union(frames: Sequence[DataFrame]) -> DataFrame:
     return reduce(DataFrame.unionByName, frames)
 
 
+def _sql_name(name: str) -> str:
+    return "`" + name.replace("`", "``") + "`"
+
+
+def _sql_text(name: str) -> str:
+    return "'" + name.replace("\\", "\\\\").replace("'", "\\'") + "'"
+
+
+def _is_float(data_type: T.DataType) -> bool:
+    return isinstance(data_type, (T.DoubleType, T.FloatType))
+
+
+def cell_text_sql(name: str, data_type: T.DataType) -> str:
+    """SQL: a text form of the cell that is equal exactly when the values are equal
+    (null for null and NaN); lists and other nested values use their JSON text."""
+    c = _sql_name(name)
+    if isinstance(data_type, T.StringType):
+        return c
+    if _is_float(data_type):
+        return f"CAST(CASE WHEN isnan({c}) THEN NULL ELSE {c} END AS STRING)"
+    if isinstance(data_type, (T.ArrayType, T.MapType, T.StructType)):
+        return f"to_json({c})"
+    return f"CAST({c} AS STRING)"
+
+
+def cells(tables: Mapping[str, DataFrame], fields: Sequence[str],
+          columns: Mapping[str, Sequence[str]] | None = None) -> DataFrame:
+    """Every cell of every table as one row (table_name, column_name, <fields>).
+
+    ``fields`` picks from ``v`` (the exact text of the value).  Each table's cells come from a single generator expression, so the
+    scan, the unpivot and the partial aggregate that follows run in one stage.
+    """
+    builders = {"v": cell_text_sql}
+    parts = []
+    for table, df in tables.items():
+        chosen = [f for f in df.schema.fields if columns is None or f.name in columns.get(table, ())]
+        if not chosen:
+            continue
+        structs = ", ".join(
+            "named_struct('column_name', {}, {})".format(
+                _sql_text(f.name), ", ".join(f"'{k}', {builders[k](f.name, f.dataType)}" for k in fields)
+            )
+            for f in chosen
+        )
+        parts.append(df.select(F.lit(table).alias("table_name"), F.expr(f"inline(array({structs}))")))
+    return _union(parts)
+
+
+def _column_list(spark, tables: Mapping[str, DataFrame],
+                 columns: Mapping[str, Sequence[str]] | None = None) -> DataFrame:
+    """(table_name, column_name, position): the columns measured, schema-sized."""
+    rows = [
+        (table, f.name, i)
+        for table, df in tables.items()
+        for i, f in enumerate(df.schema.fields)
+        if columns is None or f.name in columns.get(table, ())
+    ]
+    return spark.createDataFrame(rows, "table_name string, column_name string, position int")
+
+
 def profile_tables(tables: Mapping[str, DataFrame]) -> DataFrame:
-    """Rows, top-level columns and logical bytes of every table (0 bytes when empty)."""
+    """Rows, top-level columns and logical bytes of every table (0 bytes when empty).
+
+    One aggregate per table: each task sums its rows and bytes before the single-row
+    result is combined, so no data is shuffled."""
     return _union(
         [
             df.agg(
@@ -54,8 +117,20 @@ def profile_tables(tables: Mapping[str, DataFrame]) -> DataFrame:
     )
 
 
+def _per_column(tables: Mapping[str, DataFrame], fields: Sequence[str], aggs: Sequence[Column],
+                columns: Mapping[str, Sequence[str]] | None = None) -> DataFrame:
+    """One aggregate row per measured column (missing columns of empty tables kept)."""
+    spark = next(iter(tables.values())).sparkSession
+    measured = cells(tables, fields, columns).groupBy("table_name", "column_name").agg(
+        F.count(F.lit(1)).alias("rows"), *aggs
+    )
+    return _column_list(spark, tables, columns).join(measured, ["table_name", "column_name"], "left")
+
+
 def profile_nulls(tables: Mapping[str, DataFrame]) -> DataFrame:
-    """Null count and ratio (4 dp, 0 when empty) of every column; NaN is null."""
+    """Null count and ratio (4 dp, 0 when empty) of every column; NaN is null.
+
+    One aggregate per table with a null counter per column, then unpivoted."""
     parts = []
     for name, df in tables.items():
         counts = [
@@ -89,38 +164,25 @@ def column_distinct_counts(
 ) -> DataFrame:
     """Distinct non-null values per column (NaN is null) with the table's row count.
 
-    Exact counts are one aggregate per column; approximate counts (HyperLogLog++ with
-    relative standard deviation ``rsd``) are one aggregate per table.
+    All columns of all tables are unpivoted to (table, column, exact text) and counted
+    in one aggregate: partial aggregation removes repeats inside each task before
+    the shuffle, which is spread over (table, column, value).  ``approx`` uses
+    HyperLogLog++ with relative standard deviation ``rsd`` instead.
     """
-    parts = []
-    for name, df in tables.items():
-        fields = [f for f in df.schema.fields if not (skip_arrays and isinstance(f.dataType, T.ArrayType))]
-        if approx:
-            aggs = [
-                F.approx_count_distinct(nan_to_null(_q(f.name), f.dataType), rsd).cast("long").alias(f"d{i}")
-                for i, f in enumerate(fields)
-            ]
-            stacked = F.array(
-                *[
-                    F.struct(F.lit(f.name).alias("column_name"), F.col(f"d{i}").alias("distinct_count"))
-                    for i, f in enumerate(fields)
-                ]
-            )
-            parts.append(
-                df.agg(F.count(F.lit(1)).alias("rows"), *aggs)
-                .select(F.lit(name).alias("table_name"), "rows", F.inline(stacked))
-            )
-            continue
-        for f in fields:
-            parts.append(
-                df.select(nan_to_null(_q(f.name), f.dataType).alias("v")).agg(
-                    F.lit(name).alias("table_name"),
-                    F.count(F.lit(1)).alias("rows"),
-                    F.lit(f.name).alias("column_name"),
-                    F.count_distinct("v").cast("long").alias("distinct_count"),
-                )
-            )
-    return _union(parts).select("table_name", "column_name", "distinct_count", "rows")
+    columns = None
+    if skip_arrays:
+        columns = {
+            t: [f.name for f in df.schema.fields if not isinstance(f.dataType, T.ArrayType)]
+            for t, df in tables.items()
+        }
+    count = F.approx_count_distinct("v", rsd) if approx else F.count_distinct("v")
+    measured = _per_column(tables, ["v"], [count.alias("distinct_count")], columns)
+    return measured.select(
+        "table_name",
+        "column_name",
+        F.coalesce("distinct_count", F.lit(0)).cast("long").alias("distinct_count"),
+        F.coalesce("rows", F.lit(0)).cast("long").alias("rows"),
+    )
 
 
 def profile_cardinality(tables: Mapping[str, DataFrame], approx: bool = False,
@@ -150,37 +212,36 @@ def text_type_fits(c: Column) -> list[tuple[str, Column]]:
     ]
 
 
-def infer_text_types(df: DataFrame, columns: Sequence[str] | None = None) -> DataFrame:
-    """For each text column, the first of long, double, boolean, date, timestamp that
-    every non-null value fits, else string (also for an all-null column).  One pass."""
-    columns = [f.name for f in df.schema.fields if isinstance(f.dataType, T.StringType)] if columns is None else list(columns)
-    if not columns:
+def _text_types(tables: Mapping[str, DataFrame]) -> DataFrame:
+    columns = {
+        t: [f.name for f in df.schema.fields if isinstance(f.dataType, T.StringType)] for t, df in tables.items()
+    }
+    v = F.col("v")
+    aggs = [F.sum(F.when(v.isNotNull(), 1).otherwise(0)).alias("non_null")]
+    aggs += [F.sum(F.when(v.isNotNull() & ~fits, 1).otherwise(0)).alias(f"misfit_{t}") for t, fits in text_type_fits(v)]
+    measured = _per_column(tables, ["v"], aggs, columns)
+    choice = F.when(F.coalesce("non_null", F.lit(0)) == 0, F.lit("string"))
+    for t, _ in text_type_fits(v):
+        choice = choice.when(F.col(f"misfit_{t}") == 0, F.lit(t))
+    return measured.select(
+        "table_name", "column_name", choice.otherwise(F.lit("string")).alias("inferred_type")
+    )
+
+
+def infer_text_types(df: DataFrame) -> DataFrame:
+    """(column_name, inferred_type) for every text column of one table: the first of
+    long, double, boolean, date, timestamp that every non-null value fits, else string."""
+    if not any(isinstance(f.dataType, T.StringType) for f in df.schema.fields):
         return df.sparkSession.createDataFrame([], "column_name string, inferred_type string")
-    aggs = []
-    for i, name in enumerate(columns):
-        c = _q(name)
-        aggs.append(F.sum(F.when(c.isNotNull(), 1).otherwise(0)).alias(f"nn{i}"))
-        for t, fits in text_type_fits(c):
-            aggs.append(F.sum(F.when(c.isNotNull() & ~fits, 1).otherwise(0)).alias(f"{t}{i}"))
-    stacked = []
-    for i, name in enumerate(columns):
-        choice = F.when(F.coalesce(F.col(f"nn{i}"), F.lit(0)) == 0, F.lit("string"))
-        for t, _ in text_type_fits(F.lit("")):
-            choice = choice.when(F.col(f"{t}{i}") == 0, F.lit(t))
-        stacked.append(
-            F.struct(F.lit(name).alias("column_name"), choice.otherwise(F.lit("string")).alias("inferred_type"))
-        )
-    return df.agg(*aggs).select(F.inline(F.array(*stacked)))
+    return _text_types({"t": df}).select("column_name", "inferred_type")
 
 
 def infer_column_types(tables: Mapping[str, DataFrame]) -> DataFrame:
-    """Narrowest type of every string column of every table."""
-    parts = [
-        infer_text_types(df).select(F.lit(name).alias("table_name"), "column_name", "inferred_type")
-        for name, df in tables.items()
-        if any(isinstance(f.dataType, T.StringType) for f in df.schema.fields)
-    ]
-    return _union(parts)
+    """Narrowest type of every string column of every table, from one pass."""
+    with_text = {
+        t: df for t, df in tables.items() if any(isinstance(f.dataType, T.StringType) for f in df.schema.fields)
+    }
+    return _text_types(with_text)
 
 
 def detect_primary_keys(tables: Mapping[str, DataFrame], keys: Mapping[str, str],
@@ -268,70 +329,103 @@ def detect_foreign_keys(
     return candidates.join(flagged, ["table_name", "column_name"], "left_anti")
 
 
-def _key_counts(child: DataFrame, column: str) -> DataFrame:
-    """(k, n): rows per key value, null included; combined map-side before the shuffle."""
-    return child.groupBy(_q(column).alias("k")).agg(F.count(F.lit(1)).alias("n"))
+def _edge_groups(tables: Mapping[str, DataFrame], edges: Sequence[Edge]) -> list[list[tuple[int, Edge]]]:
+    """Edges grouped by key type, so each group unions its keys without casts."""
+    groups: dict[str, list[tuple[int, Edge]]] = {}
+    for i, e in enumerate(edges):
+        if e.child in tables and e.parent in tables:
+            key_type = tables[e.child].schema[e.column].dataType.simpleString()
+            groups.setdefault(key_type, []).append((i, e))
+    return list(groups.values())
+
+
+def _edge_key_counts(tables: Mapping[str, DataFrame], group: list[tuple[int, Edge]]) -> DataFrame:
+    """(edge, k, n, parent_hit): child rows per key value of every edge of a group,
+    combined map-side before the shuffle, and whether the parent holds the key."""
+    children = _union(
+        [tables[e.child].select(F.lit(i).alias("edge"), _q(e.column).alias("k")) for i, e in group]
+    )
+    counts = children.groupBy("edge", "k").agg(F.count(F.lit(1)).alias("n"))
+    parents = _union(
+        [tables[e.parent].select(F.lit(i).alias("edge"), _q(e.parent_column).alias("k")) for i, e in group]
+    ).where(F.col("k").isNotNull()).distinct().withColumn("parent_hit", F.lit(True))
+    return counts.join(parents, ["edge", "k"], "left")
+
+
+def _edge_list(spark, edges: Sequence[Edge]) -> DataFrame:
+    return spark.createDataFrame(
+        [(i, e.child, e.column, e.parent, e.parent_column) for i, e in enumerate(edges)],
+        "edge int, child_table string, child_column string, parent_table string, parent_column string",
+    )
 
 
 def check_relationships(tables: Mapping[str, DataFrame], edges: Sequence[Edge]) -> DataFrame:
-    """Child rows, null keys, orphan rows and orphan key values of every declared edge."""
-    parts = []
-    for e in edges:
-        if e.child not in tables or e.parent not in tables:
-            continue
-        counts = _key_counts(tables[e.child], e.column)
-        parent_keys = tables[e.parent].select(_q(e.parent_column).alias("k")).where(F.col("k").isNotNull())
-        orphans = counts.where(F.col("k").isNotNull()).join(parent_keys, "k", "left_anti")
-        totals = counts.agg(
-            F.coalesce(F.sum("n"), F.lit(0)).cast("long").alias("child_rows"),
-            F.coalesce(F.sum(F.when(F.col("k").isNull(), F.col("n"))), F.lit(0)).cast("long").alias("null_keys"),
-        )
-        lost = orphans.agg(
-            F.coalesce(F.sum("n"), F.lit(0)).cast("long").alias("orphan_rows"),
-            F.count(F.lit(1)).cast("long").alias("orphan_keys"),
-        )
-        parts.append(
-            totals.crossJoin(lost).select(
-                F.lit(e.child).alias("child_table"),
-                F.lit(e.column).alias("child_column"),
-                F.lit(e.parent).alias("parent_table"),
-                F.lit(e.parent_column).alias("parent_column"),
-                "child_rows",
-                "null_keys",
-                "orphan_rows",
-                "orphan_keys",
+    """Child rows, null keys, orphan rows and orphan key values of every declared edge.
+
+    All edges with the same key type are measured in one job: child keys are reduced
+    to (edge, key, rows) pairs, matched against the distinct parent keys, and summed
+    per edge, so a hot key is one row after the map-side combine.
+    """
+    spark = next(iter(tables.values())).sparkSession
+    orphan = F.col("k").isNotNull() & F.col("parent_hit").isNull()
+    per_edge = _union(
+        [
+            _edge_key_counts(tables, group).groupBy("edge").agg(
+                F.sum("n").alias("child_rows"),
+                F.sum(F.when(F.col("k").isNull(), F.col("n")).otherwise(0)).alias("null_keys"),
+                F.sum(F.when(orphan, F.col("n")).otherwise(0)).alias("orphan_rows"),
+                F.sum(F.when(orphan, 1).otherwise(0)).alias("orphan_keys"),
             )
+            for group in _edge_groups(tables, edges)
+        ]
+    )
+    known = [i for group in _edge_groups(tables, edges) for i, _ in group]
+    return (
+        _edge_list(spark, edges)
+        .where(F.col("edge").isin(known))
+        .join(per_edge, "edge", "left")
+        .select(
+            "child_table", "child_column", "parent_table", "parent_column",
+            *[F.coalesce(c, F.lit(0)).cast("long").alias(c)
+              for c in ("child_rows", "null_keys", "orphan_rows", "orphan_keys")],
         )
-    return _union(parts)
+    )
 
 
 def fanout_stats(tables: Mapping[str, DataFrame], edges: Sequence[Edge]) -> DataFrame:
     """Children per parent for each edge: unrounded mean (childless parents count as
-    0), maximum and number of childless parents.  Null and orphan keys count for no one."""
+    0), maximum and number of childless parents.  Null and orphan keys count for no
+    one.  Edges of one key type are measured in one job."""
+    spark = next(iter(tables.values())).sparkSession
     parts = []
-    for e in edges:
-        counts = _key_counts(tables[e.child].where(_q(e.column).isNotNull()), e.column)
-        parents = tables[e.parent].select(_q(e.parent_column).alias("k")).where(F.col("k").isNotNull()).distinct()
+    for group in _edge_groups(tables, edges):
+        children = _union(
+            [tables[e.child].select(F.lit(i).alias("edge"), _q(e.column).alias("k")) for i, e in group]
+        ).where(F.col("k").isNotNull())
+        counts = children.groupBy("edge", "k").agg(F.count(F.lit(1)).alias("n"))
+        parents = _union(
+            [tables[e.parent].select(F.lit(i).alias("edge"), _q(e.parent_column).alias("k")) for i, e in group]
+        ).where(F.col("k").isNotNull()).distinct()
         parts.append(
-            parents.join(counts, "k", "left")
-            .agg(
+            parents.join(counts, ["edge", "k"], "left").groupBy("edge").agg(
                 F.count(F.lit(1)).alias("parents"),
                 F.coalesce(F.sum("n"), F.lit(0)).alias("matched"),
-                F.coalesce(F.max("n"), F.lit(0)).cast("long").alias("max_fanout"),
-                F.sum(F.when(F.col("n").isNull(), 1).otherwise(0)).cast("long").alias("childless_parents"),
-            )
-            .select(
-                F.lit(e.parent).alias("parent_table"),
-                F.lit(e.child).alias("child_table"),
-                F.lit(e.column).alias("child_column"),
-                F.when(F.col("parents") > 0, F.col("matched") / F.col("parents"))
-                .otherwise(F.lit(0.0))
-                .alias("mean_fanout"),
-                "max_fanout",
-                F.coalesce("childless_parents", F.lit(0)).cast("long").alias("childless_parents"),
+                F.coalesce(F.max("n"), F.lit(0)).alias("max_fanout"),
+                F.sum(F.when(F.col("n").isNull(), 1).otherwise(0)).alias("childless_parents"),
             )
         )
-    return _union(parts)
+    return (
+        _edge_list(spark, edges)
+        .join(_union(parts), "edge", "left")
+        .select(
+            "parent_table",
+            "child_table",
+            "child_column",
+            F.when(F.col("parents") > 0, F.col("matched") / F.col("parents")).otherwise(F.lit(0.0)).alias("mean_fanout"),
+            F.coalesce("max_fanout", F.lit(0)).cast("long").alias("max_fanout"),
+            F.coalesce("childless_parents", F.lit(0)).cast("long").alias("childless_parents"),
+        )
+    )
 
 
 def measure_fanout(tables: Mapping[str, DataFrame], edges: Sequence[Edge]) -> DataFrame:
