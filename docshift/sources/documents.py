@@ -41,13 +41,14 @@ def write_event_json_lines(events: DataFrame, path: str) -> int:
 
 def write_event_time_series(
     events: DataFrame, path: str, time_col: str = "timestamp", series_col: str = "user_id",
-    files_per_day: int | None = None,
+    files_per_day: int | None = None, mode: str = "overwrite",
 ) -> None:
     """Lay events out by calendar day, each day's files sorted by series then time.
 
     Rows are range-partitioned on (day, series, time) so a busy day is spread over
     several tasks instead of one, and every file holds a sorted run; a filter on the
-    ``day`` column later reads only the matching folders.
+    ``day`` column later reads only the matching folders.  ``mode='append'`` adds the
+    rows to an existing layout.
     """
     spark = events.sparkSession
     parts = files_per_day or int(spark.conf.get("spark.sql.shuffle.partitions"))
@@ -55,7 +56,7 @@ def write_event_time_series(
         events.withColumn("day", F.to_date(time_col))
         .repartitionByRange(parts, "day", series_col, time_col)
         .sortWithinPartitions("day", series_col, time_col)
-        .write.mode("overwrite")
+        .write.mode(mode)
         .partitionBy("day")
         .parquet(path)
     )

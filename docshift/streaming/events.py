@@ -6,6 +6,8 @@ touches are read for that check (a redelivered copy is an identical row, so it f
 on the same day as the original).  The stored table itself is the de-duplication
 state, so nothing grows in the streaming state store, late events are kept however
 late they are, and a replayed batch after a restart appends only what is missing.
+New rows are laid out like the batch time series: range-partitioned on (day, user,
+time), so each day gets few sorted files and a busy day is spread over tasks.
 """
 
 from __future__ import annotations
@@ -16,6 +18,7 @@ from pyspark.sql.streaming import StreamingQuery
 
 from docshift.operators.documents import event_documents
 from docshift.sources.csv import path_exists
+from docshift.sources.documents import write_event_time_series
 
 
 def append_new_events(batch: DataFrame, target: str) -> None:
@@ -34,7 +37,7 @@ def append_new_events(batch: DataFrame, target: str) -> None:
                 touched = touched | F.col("day").isNull()
             stored = spark.read.parquet(target).where(touched).select("event_id", "day")
             fresh = docs.join(stored, ["event_id", "day"], "left_anti")
-        fresh.write.mode("append").partitionBy("day").parquet(target)
+        write_event_time_series(fresh.drop("day"), target, mode="append")
     finally:
         docs.unpersist()
 
