@@ -6,7 +6,7 @@ code generation and never call back into Python.
 
 from __future__ import annotations
 
-from pyspark.sql import Column
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
@@ -14,6 +14,13 @@ from pyspark.sql import types as T
 MONEY_SUM = T.DecimalType(38, 6)
 
 
+def with_single_row(df: DataFrame, one: DataFrame) -> DataFrame:
+    """Every row of ``df`` followed by the columns of ``one``, a frame of exactly one
+    row such as a global aggregate.  ``one`` is broadcast: its size is one row
+    whatever the data size, so ``df`` is never shuffled for it."""
+    return df.join(F.broadcast(one), how="left")
+
+
 def col_of(c: Column | str) -> Column:
     return F.col(c) if isinstance(c, str) else c
 

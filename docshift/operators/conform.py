@@ -21,6 +21,7 @@ from docshift.functions.expressions import (
     parse_date_text,
     parse_timestamp_text,
     title_case_letter_runs,
+    with_single_row,
 )
 from docshift.session import materialize
 
@@ -125,8 +126,7 @@ def conform_orders(orders: DataFrame, users: DataFrame) -> DataFrame:
     )
     parsed = F.to_date(parse_timestamp_text("order_purchase_timestamp"))
     return (
-        numbered.join(user_ids, "customer_id", "left")
-        .crossJoin(population)
+        with_single_row(numbered.join(user_ids, "customer_id", "left"), population)
         .select(
             "id",
             "order_id",
@@ -195,8 +195,8 @@ def conform_reviews(reviews: DataFrame, orders: DataFrame, lines_with_raw_keys:
     first_items = lines_with_raw_keys.groupBy(F.col("raw_order_id").alias("order_id")).agg(
         F.min_by("product_id", F.struct("raw_item_number", "product_id")).alias("_product")
     )
-    sizes = users.agg(F.count(F.lit(1)).alias("_users")).crossJoin(
-        products.agg(F.count(F.lit(1)).alias("_products"))
+    sizes = with_single_row(
+        users.agg(F.count(F.lit(1)).alias("_users")), products.agg(F.count(F.lit(1)).alias("_products"))
     )
 
     def draw(field: str, population: str) -> Column:
@@ -207,9 +207,7 @@ def conform_reviews(reviews: DataFrame, orders: DataFrame, lines_with_raw_keys:
     text = F.col("review_creation_date")
     dated = text.rlike(r"^\d{4}-\d{2}-\d{2}[ T]\d{2}:\d{2}:\d{2}") & parse_date_text(F.substring(text, 1, 10)).isNotNull()
     return (
-        numbered.join(order_users, "order_id", "left")
-        .join(first_items, "order_id", "left")
-        .crossJoin(sizes)
+        with_single_row(numbered.join(order_users, "order_id", "left").join(first_items, "order_id", "left"), sizes)
         .select(
             "id",
             F.coalesce(F.col("_user"), draw("review_user", "_users")).cast("long").alias("user_id"),

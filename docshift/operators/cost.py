@@ -15,7 +15,7 @@ from functools import reduce
 from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from docshift.functions.expressions import row_bytes
+from docshift.functions.expressions import row_bytes, with_single_row
 
 # Document size relative to raw bytes: 1.25 for field names and types, 1.4 for
 # padding and fragmentation; indexes add 15% of the document size.
@@ -138,7 +138,7 @@ def usage(tables: Mapping[str, DataFrame], log: DataFrame) -> DataFrame:
         F.col("monthly_writes").cast("double").alias("W"),
         F.col("egress_gb").alias("E"),
     )
-    return storage.crossJoin(io)
+    return with_single_row(storage, io)
 
 
 def parity_usage(usage_row: DataFrame) -> DataFrame:
@@ -200,9 +200,9 @@ def cost_by_table(tables: Mapping[str, DataFrame], log: DataFrame, hits: DataFra
     total_cost = price_usage(usage(tables, log)).select("total_cost")
     all_rows = sizes.agg(F.sum("rows").alias("all_rows"))
     return (
-        sizes.join(hits.select("table_name", "hits"), "table_name", "left")
-        .crossJoin(total_cost)
-        .crossJoin(all_rows)
+        with_single_row(
+            with_single_row(sizes.join(hits.select("table_name", "hits"), "table_name", "left"), total_cost), all_rows
+        )
         .select(
             "table_name",
             "rows",
@@ -235,7 +235,7 @@ def compare_providers_for_usage(usage_row: DataFrame, rates: DataFrame) -> DataF
     # The window orders the four provider rows of the single usage row.
     first = F.row_number().over(Window.orderBy("cost", "position"))
     return (
-        usage_row.crossJoin(F.broadcast(rates))
+        with_single_row(rates, usage_row)
         .select("position", "provider", cost.alias("cost"))
         .withColumn("rn", first)
         .select("provider", F.round("cost", 4).alias("monthly_cost"), (F.col("rn") == 1).alias("cheapest"))

@@ -17,6 +17,7 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from docshift import model as M
+from docshift.functions.expressions import with_single_row
 
 
 def store_model_rules(join_ratio: Column, write_share_raw: Column) -> list[Column]:
@@ -187,8 +188,7 @@ def classify_tables(
     hits = table_hits(log, names)
     ws = F.when(F.col("hits") > 0, F.col("write_hits") / F.col("hits"))
     joined = (
-        facts.join(rows, "table_name")
-        .crossJoin(total)
+        with_single_row(facts.join(rows, "table_name"), total)
         .join(hits, "table_name", "left")
         .join(hosts, "table_name", "left")
         .join(embeds_into, "table_name", "left")

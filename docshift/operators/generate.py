@@ -13,7 +13,7 @@ from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
-from docshift.functions.expressions import hash_draw
+from docshift.functions.expressions import hash_draw, with_single_row
 
 # Name parts of generated users and products, countries, categories, statuses,
 # event types and review texts.
@@ -124,8 +124,7 @@ def generate_order_items(orders: DataFrame, products: DataFrame, seed: int,
     catalog = products.agg(F.count(F.lit(1)).alias("_p"))
     key = F.col("order_id")
     per_order = (
-        orders.select(F.col("id").alias("order_id"))
-        .crossJoin(catalog)
+        with_single_row(orders.select(F.col("id").alias("order_id")), catalog)
         .select(
             "order_id",
             "_p",

@@ -11,6 +11,8 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from docshift.functions.expressions import with_single_row
+
 
 def _count(weight: str | None) -> Column:
     return F.sum(F.col(weight)).cast("long") if weight else F.count(F.lit(1))
@@ -26,7 +28,7 @@ def table_access(log: DataFrame, weight: str | None = None) -> DataFrame:
         .agg(F.sum("w").cast("long").alias("hits"))
     )
     busiest = hits.agg(F.max("hits").alias("top"))
-    return hits.crossJoin(busiest).select(
+    return with_single_row(hits, busiest).select(
         "table_name",
         "hits",
         F.round(F.col("hits") / F.col("top"), 4).alias("ratio"),
@@ -63,7 +65,7 @@ def join_pairs(log: DataFrame, weight: str | None = None, top: int | None = None
     """Every co-occurring pair of join queries with its share of *all* queries (4 dp).
     ``top`` keeps only the most frequent pairs, for reports."""
     total = log.agg(_count(weight).alias("total"))
-    pairs = join_pair_counts(log, weight).crossJoin(total).select(
+    pairs = with_single_row(join_pair_counts(log, weight), total).select(
         "table_a",
         "table_b",
         "pair_count",

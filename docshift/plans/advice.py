@@ -6,6 +6,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from docshift import model as M
+from docshift.functions.expressions import with_single_row
 from docshift.operators import cost as C
 from docshift.operators import design as A
 from docshift.operators import profile as P
@@ -76,7 +77,7 @@ def compare_providers(spark: SparkSession, tables_dir: str) -> DataFrame:
 def migration_advisor(spark: SparkSession, tables_dir: str) -> DataFrame:
     """The whole advisory run as one row: profile the tables, analyse the log, decide
     embedding and snapshots, and price the result.  Every value is the one its own
-    job returns; the single-row parts meet in cross joins of one row each."""
+    job returns; each single-row part is attached as a scalar subquery."""
     tables = _shop(spark, tables_dir)
     log = _log(spark, tables_dir)
     recommendation = A.recommend_store_model(log).select("model", "confidence", "wide_column_flag")
@@ -97,14 +98,11 @@ def migration_advisor(spark: SparkSession, tables_dir: str) -> DataFrame:
         F.sum(F.when(F.col("strategy") == "reference", 1).otherwise(0)).cast("long").alias("referenced_edges"),
     )
     snapshot_count = snapshots.agg(F.sum(F.when(F.col("snapshot"), 1).otherwise(0)).alias("_snapshots"))
+    summary = recommendation
+    for part in (mix, ratio, storage, costs, edges, snapshot_count):
+        summary = with_single_row(summary, part)
     return (
-        recommendation.crossJoin(mix)
-        .crossJoin(ratio)
-        .crossJoin(storage)
-        .crossJoin(costs)
-        .crossJoin(edges)
-        .crossJoin(snapshot_count)
-        .select(
+        summary.select(
             "model", "confidence", "wide_column_flag", "total_queries", "reads", "writes",
             "reads_per_write", "join_ratio", "storage_gb", "monthly_cost", "baseline_cost",
             "savings", "savings_pct", "embedded_edges", "referenced_edges",
