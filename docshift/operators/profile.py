@@ -428,6 +428,54 @@ def fanout_stats(tables: Mapping[str, DataFrame], edges: Sequence[Edge]) -> Data
     )
 
 
+def fanout_skew(tables: Mapping[str, DataFrame], edges: Sequence[Edge], accuracy: int = 10000) -> DataFrame:
+    """How unevenly children spread over the parents that have any, per edge.
+
+    A mean fan-out below the embedding threshold can hide a few parents whose
+    embedded arrays grow without bound; this reports the median and 99th-percentile
+    children per parent (approximate, rank error at most 1/``accuracy`` of the
+    parents), the largest parent's count and its share of all matched children.
+    Child keys are reduced to (key, count) before the shuffle and percentiles use a
+    bounded sketch, so a hot parent or billions of parents cost no single task more
+    than a sketch.
+    """
+    spark = next(iter(tables.values())).sparkSession
+    parts = []
+    for group in _edge_groups(tables, edges):
+        children = _union(
+            [tables[e.child].select(F.lit(i).alias("edge"), _q(e.column).alias("k")) for i, e in group]
+        ).where(F.col("k").isNotNull())
+        counts = children.groupBy("edge", "k").agg(F.count(F.lit(1)).alias("n"))
+        parents = _union(
+            [tables[e.parent].select(F.lit(i).alias("edge"), _q(e.parent_column).alias("k")) for i, e in group]
+        ).where(F.col("k").isNotNull()).distinct()
+        parts.append(
+            counts.join(parents, ["edge", "k"], "left_semi").groupBy("edge").agg(
+                F.count(F.lit(1)).alias("parents_with_children"),
+                F.sum("n").alias("matched_children"),
+                F.percentile_approx("n", [0.5, 0.99], accuracy).alias("p"),
+                F.max("n").alias("max_fanout"),
+            )
+        )
+    return (
+        _edge_list(spark, edges)
+        .join(_union(parts), "edge", "left")
+        .select(
+            "parent_table",
+            "child_table",
+            "child_column",
+            F.coalesce("parents_with_children", F.lit(0)).cast("long").alias("parents_with_children"),
+            F.coalesce("matched_children", F.lit(0)).cast("long").alias("matched_children"),
+            F.coalesce(F.col("p")[0], F.lit(0)).cast("long").alias("p50_fanout"),
+            F.coalesce(F.col("p")[1], F.lit(0)).cast("long").alias("p99_fanout"),
+            F.coalesce("max_fanout", F.lit(0)).cast("long").alias("max_fanout"),
+            F.when(F.col("matched_children") > 0, F.round(F.col("max_fanout") / F.col("matched_children"), 4))
+            .otherwise(F.lit(0.0))
+            .alias("top_parent_share"),
+        )
+    )
+
+
 def measure_fanout(tables: Mapping[str, DataFrame], edges: Sequence[Edge]) -> DataFrame:
     """Mean (4 dp) and maximum children per parent and childless parents per edge."""
     return fanout_stats(tables, edges).withColumn("mean_fanout", F.round("mean_fanout", 4))

@@ -51,6 +51,11 @@ def measure_fanout(spark: SparkSession, tables_dir: str) -> DataFrame:
     return P.measure_fanout(_sources(spark, tables_dir, M.SHOP_TABLES), M.SHOP_EDGES)
 
 
+def fanout_skew(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Median, 99th percentile and largest children per parent for every shop edge."""
+    return P.fanout_skew(_sources(spark, tables_dir, M.SHOP_TABLES), M.SHOP_EDGES)
+
+
 # Reference SQL for the key and relationship checks, one branch per declared key or edge.
 _FANOUT_BRANCH = """
 SELECT '{parent}' AS parent_table, '{child}' AS child_table, '{column}' AS child_column,

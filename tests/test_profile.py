@@ -128,3 +128,34 @@ def test_empty_table_profiles_to_zero(spark):
     assert [tuple(r) for r in P.profile_tables(tables).collect()] == [("empty", 0, 3, 0)]
     assert sorted(tuple(r) for r in P.profile_nulls(tables).collect()) == [
         ("empty", "id", 0, 0.0), ("empty", "name", 0, 0.0), ("empty", "price", 0, 0.0)]
+
+
+def _lowest_at_rank(sorted_counts, p):
+    needed = p * len(sorted_counts)
+    for i, v in enumerate(sorted_counts, start=1):
+        if i >= needed:
+            return v
+    return sorted_counts[-1]
+
+
+def test_fanout_skew_matches_brute_force(setting):
+    tables, con = setting
+    got = {(r[0], r[1], r[2]): tuple(r[3:]) for r in P.fanout_skew(tables, M.SHOP_EDGES).collect()}
+    assert len(got) == len(M.SHOP_EDGES)
+    for e in M.SHOP_EDGES:
+        counts = sorted(
+            n for (n,) in con.execute(
+                f"SELECT count(*) FROM {e.child} c WHERE c.{e.column} IN "
+                f"(SELECT {e.parent_column} FROM {e.parent} WHERE {e.parent_column} IS NOT NULL) "
+                f"GROUP BY c.{e.column}"
+            ).fetchall()
+        )
+        parents, matched, p50, p99, top, share = got[(e.parent, e.child, e.column)]
+        assert (parents, matched) == (len(counts), sum(counts)), e
+        if counts:
+            assert top == counts[-1], e
+            assert share == pytest.approx(_half_up_ratio(counts[-1], sum(counts))), e
+            # With fewer parents than the sketch accuracy the percentiles are exact.
+            assert (p50, p99) == (_lowest_at_rank(counts, 0.5), _lowest_at_rank(counts, 0.99)), e
+        else:
+            assert (p50, p99, top, share) == (0, 0, 0, 0.0), e
