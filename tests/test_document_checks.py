@@ -183,3 +183,36 @@ def test_user_documents_nest_every_matched_child(spark, built):
         orders[r["user_id"]] += 1
     for d in docs["users"]:
         assert len(d["orders"]) == orders.get(d["user_id"], 0)
+
+
+def _instances(doc, parts):
+    """Every instance of a dotted path: one per document, or per array element for
+    the parts below an array; a missing parent object gives a null instance."""
+    value = doc.get(parts[0]) if isinstance(doc, dict) else None
+    if len(parts) == 1:
+        return [value]
+    if isinstance(value, list):
+        return [x for element in value for x in _instances(element, parts[1:])]
+    return _instances(value, parts[1:])
+
+
+def _clean(value):
+    return None if isinstance(value, float) and math.isnan(value) else value
+
+
+def test_infer_document_schema_matches_brute_force(built):
+    _, cols, docs = built
+    for r in C.infer_document_schema(cols).collect():
+        found = [v for d in docs[r["collection"]] for v in _instances(d, r["path"].split("."))]
+        key = (r["collection"], r["path"])
+        assert r["required"] == all(v is not None for v in found), key
+        present = [_clean(v) for v in found if _clean(v) is not None]
+        if r["distinct_count"] is not None:
+            assert r["distinct_count"] == len(set(present)), key
+        if r["min_value"] is not None or r["max_value"] is not None:
+            assert (r["min_value"], r["max_value"]) == (min(present), max(present)), key
+        if r["enum_values"] is not None:
+            assert r["enum_values"] == sorted(set(present)) and len(set(present)) <= 20, key
+        elif r["bson_type"] == "string":
+            assert len(set(present)) > 20, key
+        assert (r["example"] is None) == (not present), key
