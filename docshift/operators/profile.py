@@ -292,41 +292,54 @@ def detect_foreign_keys(
     """Columns ending in '_id' that are not primary keys, their referenced table and the
     share of their distinct non-null values found among that table's key values."""
     pk = primary_keys if primary_keys is not None else detect_primary_keys(tables, keys)
-    parts = []
+    spark = next(iter(tables.values())).sparkSession
     names = list(tables)
+    candidates, groups = [], {}
     for name, df in tables.items():
         for column in [c for c in df.columns if c.endswith("_id")]:
+            i = len(candidates)
             target = referenced_table(name, column, names, declared)
-            if target is None or target not in tables:
-                parts.append(
-                    df.sparkSession.createDataFrame(
-                        [(name, column, None, None)],
-                        "table_name string, column_name string, referenced_table string, contained_ratio double",
-                    )
-                )
+            target = target if target in tables else None
+            candidates.append((i, name, column, target))
+            if target is None:
                 continue
             parent_column = next(
                 (e.parent_column for e in declared if e.child == name and e.column == column),
                 keys.get(target, "id"),
             )
-            values = df.select(_q(column).alias("k")).where(F.col("k").isNotNull()).distinct()
-            parent_keys = (
-                tables[target].select(_q(parent_column).alias("k")).where(F.col("k").isNotNull())
-                .distinct().withColumn("hit", F.lit(1))
-            )
-            parts.append(
-                values.join(parent_keys, "k", "left")
-                .agg(F.count(F.lit(1)).alias("n"), F.count("hit").alias("found"))
-                .select(
-                    F.lit(name).alias("table_name"),
-                    F.lit(column).alias("column_name"),
-                    F.lit(target).alias("referenced_table"),
-                    F.when(F.col("n") > 0, F.round(F.col("found") / F.col("n"), 4)).alias("contained_ratio"),
-                )
-            )
-    candidates = _union(parts)
+            types = (df.schema[column].dataType.simpleString(),
+                     tables[target].schema[parent_column].dataType.simpleString())
+            groups.setdefault(types, []).append((i, df, column, tables[target], parent_column))
+    # Candidates of one key-type pair are measured together: distinct child values
+    # per candidate, matched against the distinct key values of its referenced table.
+    parts = []
+    for group in groups.values():
+        values = _union(
+            [df.select(F.lit(i).alias("cand"), _q(c).alias("k")) for i, df, c, _, _ in group]
+        ).where(F.col("k").isNotNull()).distinct()
+        parent_keys = _union(
+            [parent.select(F.lit(i).alias("cand"), _q(pc).alias("k")) for i, _, _, parent, pc in group]
+        ).where(F.col("k").isNotNull()).distinct().withColumn("hit", F.lit(1))
+        parts.append(
+            values.join(parent_keys, ["cand", "k"], "left")
+            .groupBy("cand")
+            .agg(F.count(F.lit(1)).alias("n"), F.count("hit").alias("found"))
+        )
+    listed = spark.createDataFrame(
+        candidates, "cand int, table_name string, column_name string, referenced_table string"
+    )
+    measured = listed.join(_union(parts), "cand", "left") if parts else listed.withColumn(
+        "n", F.lit(None).cast("long")).withColumn("found", F.lit(None).cast("long"))
+    result = measured.select(
+        "table_name",
+        "column_name",
+        "referenced_table",
+        F.when(F.col("referenced_table").isNotNull() & (F.col("n") > 0), F.round(F.col("found") / F.col("n"), 4))
+        .cast("double")
+        .alias("contained_ratio"),
+    )
     flagged = pk.where("is_primary_key").select("table_name", "column_name")
-    return candidates.join(flagged, ["table_name", "column_name"], "left_anti")
+    return result.join(flagged, ["table_name", "column_name"], "left_anti")
 
 
 def _edge_groups(tables: Mapping[str, DataFrame], edges: Sequence[Edge]) -> list[list[tuple[int, Edge]]]:

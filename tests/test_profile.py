@@ -159,3 +159,32 @@ def test_fanout_skew_matches_brute_force(setting):
             assert (p50, p99) == (_lowest_at_rank(counts, 0.5), _lowest_at_rank(counts, 0.99)), e
         else:
             assert (p50, p99, top, share) == (0, 0, 0, 0.0), e
+
+
+def test_detect_foreign_keys_matches_brute_force(setting):
+    tables, con = setting
+    got = {(r[0], r[1]): (r[2], r[3]) for r in P.detect_foreign_keys(tables, M.DECLARED_EDGES, M.DECLARED_KEYS).collect()}
+    primary = {(r[0], r[1]) for r in P.detect_primary_keys(tables, M.DECLARED_KEYS).collect() if r[3]}
+    want = {}
+    for table in M.SOURCE_TABLES:
+        for name, _ in _columns(con, table):
+            column = name.strip('"')
+            if not column.endswith("_id") or (table, column) in primary:
+                continue
+            target = P.referenced_table(table, column, list(tables), M.DECLARED_EDGES)
+            if target is None:
+                want[(table, column)] = (None, None)
+                continue
+            parent_column = next(
+                (e.parent_column for e in M.DECLARED_EDGES if e.child == table and e.column == column),
+                M.DECLARED_KEYS.get(target, "id"),
+            )
+            n, found = con.execute(
+                f"SELECT count(*), count(*) FILTER (WHERE k IN (SELECT {parent_column} FROM {target})) "
+                f"FROM (SELECT DISTINCT {name} AS k FROM {table} WHERE {name} IS NOT NULL)"
+            ).fetchone()
+            want[(table, column)] = (target, _half_up_ratio(found, n) if n else None)
+    assert got.keys() == want.keys()
+    for key, (target, ratio) in want.items():
+        assert got[key][0] == target, key
+        assert got[key][1] == (pytest.approx(ratio) if ratio is not None else None), key
