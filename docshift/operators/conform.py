@@ -246,3 +246,50 @@ def backfill_order_totals(orders: DataFrame, lines: DataFrame) -> DataFrame:
     return orders.join(totals.withColumnRenamed("order_id", "id"), "id", "left").select(
         *[F.col("_total").alias("total_amount") if c == "total_amount" else F.col(c) for c in orders.columns]
     )
+
+
+# Event types of the stand-in clickstream: the shop's six plus wishlist.
+MARKET_EVENT_TYPES = ("page_view", "add_to_cart", "purchase", "search", "login", "logout", "wishlist")
+# Types that name a product page; the rest land on the home page.
+MARKET_PRODUCT_EVENTS = ("page_view", "add_to_cart", "purchase")
+
+
+def synthesize_events(users: DataFrame, products: DataFrame, n: int, seed: int = FILL_SEED) -> DataFrame:
+    """Clickstream stand-ins for an export that has none: events 1..n in the shop's
+    event layout, each by a conformed user and, on product pages, about a conformed
+    product (both drawn uniformly over their dense ids, so every key exists), one of
+    seven types, a session label sess_1000..sess_9999, a time 2022-01-01 plus
+    0..600 days plus 0..86400 seconds, and the visited page as JSON metadata
+    ({"page": "/product/<id>"} or {"page": "/home"}).
+
+    Every value is a hash draw of (seed, field, event id), so reruns and any
+    partitioning give the same rows; rows start from ``spark.range``.
+    """
+    spark = users.sparkSession
+    key = F.col("id")
+    sizes = with_single_row(
+        users.agg(F.count(F.lit(1)).alias("_users")), products.agg(F.count(F.lit(1)).alias("_products"))
+    )
+
+    def draw(field: str, population: str) -> Column:
+        return F.pmod(F.xxhash64(F.lit(seed), F.lit(field), key), F.col(population)) + 1
+
+    event_type = F.element_at(
+        F.array(*[F.lit(t) for t in MARKET_EVENT_TYPES]),
+        hash_draw(seed, "market_event_type", [key], 1, len(MARKET_EVENT_TYPES)).cast("int"),
+    )
+    on_product = event_type.isin(list(MARKET_PRODUCT_EVENTS))
+    seconds = (hash_draw(seed, "market_event_day", [key], 0, 600) * 86400
+               + hash_draw(seed, "market_event_second", [key], 0, 86400))
+    events = with_single_row(spark.range(1, n + 1), sizes).select(
+        "id",
+        draw("market_event_user", "_users").cast("long").alias("user_id"),
+        event_type.alias("event_type"),
+        F.when(on_product, draw("market_event_product", "_products")).cast("long").alias("product_id"),
+        F.concat(F.lit("sess_"), hash_draw(seed, "market_session", [key], 1000, 9999).cast("string")).alias("session_id"),
+        F.timestamp_add("SECOND", seconds, F.lit("2022-01-01 00:00:00").cast("timestamp_ntz")).alias("timestamp"),
+    )
+    page = F.when(F.col("product_id").isNotNull(), F.concat(F.lit("/product/"), F.col("product_id").cast("string")))
+    return events.withColumn(
+        "metadata", F.to_json(F.struct(F.coalesce(page, F.lit("/home")).alias("page")))
+    )

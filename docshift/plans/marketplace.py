@@ -80,6 +80,21 @@ IMPORT_INPUTS = {
 }
 
 
+# Stand-in events per raw order, so the clickstream grows with the export.
+EVENTS_PER_ORDER = 3
+
+
+def marketplace_events(spark: SparkSession, tables_dir: str, seed: int = E.FILL_SEED) -> DataFrame:
+    """A clickstream for the imported shop, which the export lacks: three events per
+    raw order over the conformed users and products, in the shop's event layout."""
+    # Conformed users and products are numbered 1..rows of their raw tables, so the
+    # raw tables give the id ranges without numbering them here.
+    users = _raw(spark, tables_dir, "mkt_customers")
+    products = _raw(spark, tables_dir, "mkt_products")
+    n = _raw(spark, tables_dir, "mkt_orders").count() * EVENTS_PER_ORDER
+    return E.synthesize_events(users, products, n, seed)
+
+
 def import_marketplace(spark: SparkSession, raw_dir: str, target: str) -> DataFrame:
     """Check that the five raw tables exist (naming every missing one), conform them,
     write users, products, orders, order_items and reviews as Parquet under

@@ -152,3 +152,23 @@ def test_conform_reviews(spark, raw):
             except ValueError:
                 day = None
         assert c["created_at"] == (day or dt.date(2022, 6, 1)), review
+
+
+def test_marketplace_events(spark, raw):
+    folder, t = raw
+    users, products = len(t["mkt_customers"]), len(t["mkt_products"])
+    events = [r.asDict() for r in jobs.marketplace_events(spark, folder).collect()]
+    assert sorted(e["id"] for e in events) == list(range(1, 3 * len(t["mkt_orders"]) + 1))
+    start = dt.datetime(2022, 1, 1)
+    for e in events:
+        assert 1 <= e["user_id"] <= users
+        if e["event_type"] in ("page_view", "add_to_cart", "purchase"):
+            assert 1 <= e["product_id"] <= products
+            assert e["metadata"] == f'{{"page":"/product/{e["product_id"]}"}}'
+        else:
+            assert e["event_type"] in ("search", "login", "logout", "wishlist")
+            assert e["product_id"] is None and e["metadata"] == '{"page":"/home"}'
+        assert re.fullmatch(r"sess_[1-9][0-9]{3}", e["session_id"])
+        assert start <= e["timestamp"] <= start + dt.timedelta(days=600, seconds=86400)
+    again = sorted(tuple(r) for r in jobs.marketplace_events(spark, folder).repartition(3).collect())
+    assert again == sorted(tuple(e.values()) for e in events)
