@@ -188,3 +188,26 @@ def test_detect_foreign_keys_matches_brute_force(setting):
     for key, (target, ratio) in want.items():
         assert got[key][0] == target, key
         assert got[key][1] == (pytest.approx(ratio) if ratio is not None else None), key
+
+
+def test_approx_cardinality_within_stated_error(setting):
+    tables, con = setting
+    shop = {t: tables[t] for t in M.SHOP_TABLES + (M.QUERY_LOG,)}
+    got = {(r[0], r[1]): (r[2], r[3]) for r in P.profile_cardinality(shop, approx=True, skip_arrays=True).collect()}
+    expected_keys = set()
+    for table in shop:
+        rows = con.execute(f"SELECT count(*) FROM {table}").fetchone()[0]
+        for name, kind in _columns(con, table):
+            if kind.endswith("[]"):
+                continue
+            key = (table, name.strip('"'))
+            expected_keys.add(key)
+            value = f"CASE WHEN isnan({name}) THEN NULL ELSE {name} END" if _is_float(kind) else name
+            exact = con.execute(f"SELECT count(DISTINCT {value}) FROM {table}").fetchone()[0]
+            approx, ratio = got[key]
+            if exact < 100:
+                assert abs(approx - exact) <= 5, (key, approx, exact)
+            else:
+                assert abs(approx - exact) <= 0.15 * exact, (key, approx, exact)
+            assert ratio == pytest.approx(_half_up_ratio(approx, rows)), key
+    assert set(got) == expected_keys
