@@ -67,3 +67,35 @@ def test_cost_breakdown_and_providers(spark, measured):
     cheapest = min(range(len(costs)), key=lambda i: (costs[i][1], i))
     got = {row[0]: (row[1], row[2]) for row in advice.compare_providers(spark, folder).collect()}
     assert got == {name: (pytest.approx(_round(c, 4), abs=1e-9), i == cheapest) for i, (name, c) in enumerate(costs)}
+
+
+def test_cost_by_table(spark, measured):
+    folder, raw, reads, writes, egress = measured
+    g = sum(raw.values()) * 1.25 * 1.4 / 1024**3 * 1.15
+    total = g * 0.25 + reads / 1e6 * 0.30 + writes / 1e6 * 1.00 + egress * 0.09
+    con = duckdb_views(folder)
+    rows = {t: con.execute(f"SELECT count(*) FROM {t}").fetchone()[0] for t in M.SHOP_TABLES}
+    hits = dict(con.execute("SELECT name, count(*) FROM (SELECT unnest(tables) AS name FROM query_log) GROUP BY name").fetchall())
+    got = {r[0]: tuple(r[1:]) for r in advice.cost_by_table(spark, folder).collect()}
+    assert sorted(got) == sorted(M.SHOP_TABLES)
+    for t in M.SHOP_TABLES:
+        share = _round(total * rows[t] / sum(rows.values()), 4) if sum(rows.values()) else 0.0
+        want = (rows[t], _round(raw[t] / 1024.0, 1), _round(raw[t] * 1.25 * 1.4 / 1024.0, 1),
+                hits.get(M.TABLE_TO_LOG_NAME[t], 0), share)
+        assert got[t][0] == want[0] and got[t][3] == want[3], t
+        assert got[t][1:3] + got[t][4:] == pytest.approx(want[1:3] + want[4:], abs=1e-9), t
+
+
+def test_migration_advisor_repeats_its_parts(spark, measured):
+    folder = measured[0]
+    (row,) = advice.migration_advisor(spark, folder).collect()
+    (model,) = advice.recommend_store_model(spark, folder).collect()
+    (cost,) = advice.cost_breakdown(spark, folder).collect()
+    storage = {r["table_name"]: r["total_gb"] for r in advice.estimate_storage(spark, folder).collect()}
+    strategies = [r["strategy"] for r in advice.decide_embedding(spark, folder).collect()]
+    assert (row["model"], row["confidence"], row["wide_column_flag"]) == (
+        model["model"], model["confidence"], model["wide_column_flag"])
+    assert row["storage_gb"] == storage["total"]
+    assert (row["monthly_cost"], row["baseline_cost"], row["savings"], row["savings_pct"]) == (
+        cost["total_cost"], cost["baseline_cost"], cost["savings"], cost["savings_pct"])
+    assert (row["embedded_edges"], row["referenced_edges"]) == (strategies.count("embed"), strategies.count("reference"))
