@@ -5,12 +5,16 @@ from __future__ import annotations
 import json
 import math
 import os
-from collections import defaultdict
+import tempfile
+from collections import Counter, defaultdict
 
 import pyarrow.parquet as pq
 import pytest
 
+from docshift.operators import checks as C
 from docshift.plans import documents as jobs
+from docshift.plans.export import export_collections
+from docshift.sources.catalog import read_catalog
 
 
 @pytest.fixture(scope="module", params=["sf0.01", "odd"])
@@ -103,3 +107,19 @@ def test_event_documents(spark, source):
         for k, v in parsed.items():
             if isinstance(v, str):
                 assert d["metadata"][k] == v, raw
+
+
+def test_export_collections_counts_and_event_nulls(spark, source):
+    folder, t = source
+    tables = read_catalog(spark, folder, tuple(t))
+    target = tempfile.mkdtemp(prefix="export-")
+    got = {r[0]: (r[1], r[2]) for r in export_collections(
+        spark, tables["user_accounts"], tables["catalog_products"], tables["purchase_orders"],
+        tables["order_lines"], tables["product_reviews"], tables["site_events"], target).collect()}
+    collections = jobs.collections(spark, folder)
+    violations = Counter(r["collection"] for r in C.validate_collections(collections).collect())
+    assert got == {name: (df.count(), violations.get(name, 0)) for name, df in collections.items()}
+    events = [json.loads(r.value) for r in spark.read.text(os.path.join(target, "events")).collect()]
+    assert len(events) == len(t["site_events"])
+    assert all("product_id" in e for e in events)
+    assert sum(e["product_id"] is None for e in events) == sum(e["product_id"] is None for e in t["site_events"])
