@@ -48,7 +48,7 @@ FAMILIES = list(NOTICES)
 #: Slots for hashed words and word pairs.
 SLOTS = 1 << 14
 #: Ordinary texts read for training, and paragraphs taken of them.
-TRAINING_TEXTS, TRAINING_PARAGRAPHS = 1_000, 5_000
+TRAINING_TEXTS, TRAINING_PARAGRAPHS = 1_000, 2_000
 #: Variations made of each notice.
 VARIATIONS = 150
 #: Share of a notice's word pairs that confirms a prediction.
@@ -121,15 +121,18 @@ def fit(docs: DataFrame, text: str = "text", seed: int = 11) -> LicenseModel:
     examples += [(p, len(FAMILIES)) for p in ordinary]
     rng.shuffle(examples)
 
-    words, pairs, starts, labels = [], [], [], []
-    size = 0
-    for example, label in examples:
-        for block in text_blocks(pa.array([str(example)])):
-            w, p, _ = _pairs(block)
-            if len(w) and not (int(label) == len(FAMILIES) and np.isin(p, known).mean() > 0.2):
-                words.append(w), pairs.append(p), starts.append(size), labels.append(int(label))
-                size += len(w)
-    words, pairs, starts, labels = np.concatenate(words), np.concatenate(pairs), np.array(starts), np.array(labels)
+    parts, size = [], 0
+    for block in text_blocks(pa.array([str(example) for example, _ in examples])):
+        words, pairs, line = _pairs(block)
+        first = np.flatnonzero(np.diff(line, prepend=-1))
+        alike = np.add.reduceat(np.isin(pairs, known), first) / np.diff(np.append(first, len(line)))
+        label = np.array([int(label) for _, label in examples[block.first : block.last]])[line[first]]
+        kept = (label < len(FAMILIES)) | (alike <= 0.2)
+        inside = np.repeat(kept, np.diff(np.append(first, len(line))))
+        lengths = np.diff(np.append(first, len(line)))[kept]
+        parts.append((words[inside], pairs[inside], size + np.cumsum(lengths) - lengths, label[kept]))
+        size += int(lengths.sum())
+    words, pairs, starts, labels = (np.concatenate(p) for p in zip(*parts, strict=True))
     held = np.arange(len(labels)) % 5 == 0
     sizes = np.diff(np.append(starts, size))
     model = LicenseModel(np.zeros((SLOTS, len(FAMILIES) + 1)), np.zeros(len(FAMILIES) + 1), 0.5)
