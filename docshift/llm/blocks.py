@@ -100,10 +100,21 @@ class TextBlock:
 
     def hashes(self, starts: np.ndarray, ends: np.ndarray, lower: bool = False) -> np.ndarray:
         """Hash of the bytes of each span; ``lower`` takes A-Z as a-z."""
-        table = _LOWER_VALUES if lower else _BYTE_VALUES
+        sums = self._lower_sums if lower else self._sums
+        return mix((sums[ends] - sums[starts]) * _power_table(_INVERSE, len(self.data) + 1)[starts])
+
+    def _running(self, table: np.ndarray) -> np.ndarray:
         sums = np.zeros(len(self.data) + 1, dtype=np.uint64)
         np.cumsum(table[self.data] * _power_table(_BASE, len(self.data)), out=sums[1:])
-        return mix((sums[ends] - sums[starts]) * _power_table(_INVERSE, len(self.data) + 1)[starts])
+        return sums
+
+    @cached_property
+    def _sums(self) -> np.ndarray:
+        return self._running(_BYTE_VALUES)
+
+    @cached_property
+    def _lower_sums(self) -> np.ndarray:
+        return self._running(_LOWER_VALUES)
 
     @cached_property
     def word_spans(self) -> tuple[np.ndarray, np.ndarray]:

@@ -4,8 +4,9 @@ Two sets with a similarity of at least 0.75 share one of their rarest quarter of
 shingles.  So:
 
 1. every text gets its set's size and signature; equal sets are one *class* from here on;
-2. each class sends its rarest shingles, and neighbours of similar size under one shingle
-   are tied together, which gives clusters that no link can leave;
+2. each class sends its rarest shingles; classes that meet under one are tied together
+   unless their sizes or a small outline of their sets rule out a link, which gives
+   clusters that no link can leave;
 3. each cluster's sets meet in one task, or, if it is large, in one task for each pair of
    its blocks.  There prefix, length, positional and suffix filters pick candidates, and
    each remaining pair is compared once;
@@ -34,6 +35,8 @@ from docshift.session import materialize, scratch_dir
 SHINGLE_WORDS = 5
 #: Shingles that one task compares with as many others.
 CELL_SHINGLES = 1_000_000
+#: Classes under one shingle whose outlines are compared; more are tied by size alone.
+COMPARED = 4_096
 
 
 def shingle_sets(block: TextBlock) -> list[np.ndarray]:
@@ -67,6 +70,21 @@ def _prefix(size: int) -> int:
     return size - -(-3 * size // 4) + 1
 
 
+def _outline(shingles: np.ndarray) -> bytes:
+    """How many shingles fall in each of some bins, about eight in each.
+
+    The differences of two outlines add up to no more than that of the sets.
+    """
+    bins = 1 << max(4, int(len(shingles) // 8).bit_length())
+    return np.minimum(np.bincount((shingles & np.uint64(bins - 1)).astype(np.int64), minlength=bins), 255).astype(np.uint8).tobytes()
+
+
+def _halved(outlines: np.ndarray) -> np.ndarray:
+    """The outlines with half as many bins."""
+    half = outlines.shape[-1] // 2
+    return outlines[..., :half] + outlines[..., half:]
+
+
 def _in_order(shingles: np.ndarray, counts: np.ndarray) -> np.ndarray:
     """Shingles from the rarest to the commonest; ties by hash."""
     return shingles[np.argsort(counts[slots(shingles)], kind="stable")]
@@ -75,25 +93,70 @@ def _in_order(shingles: np.ndarray, counts: np.ndarray) -> np.ndarray:
 def _describe(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     """Size and signature of each text's set; at the end, how often shingles fell in each slot."""
     counts = np.zeros(SLOTS, dtype=np.int64)
-    schema = pa.schema([("doc_id", pa.int64()), ("size", pa.int64()), ("class", pa.int64()), ("variant", pa.int64()), ("row", pa.int32()), ("counts", pa.list_(pa.int64()))])
+    schema = pa.schema([("doc_id", pa.int64()), ("size", pa.int64()), ("class", pa.int64()), ("variant", pa.int64()), ("outline", pa.binary()), ("row", pa.int32()), ("counts", pa.list_(pa.int64()))])
     for batch in batches:
-        sizes, classes = [], []
+        sizes, classes, outlines = [], [], []
         for block in text_blocks(batch.column(1)):
             sets = shingle_sets(block)
             counts += count_slots(np.concatenate(sets))
             sizes += map(len, sets)
             classes += [_signature(s) if len(s) else None for s in sets]
+            outlines += [_outline(s) for s in sets]
         n = len(sizes)
         yield pa.RecordBatch.from_arrays(
             [
-                batch.column(0), pa.array(sizes, pa.int64()), pa.array(classes, pa.int64()), batch.column(2),
+                batch.column(0), pa.array(sizes, pa.int64()), pa.array(classes, pa.int64()), batch.column(2), pa.array(outlines, pa.binary()),
                 pa.nulls(n, pa.int32()), pa.nulls(n, schema.field("counts").type),
             ],
             schema=schema,
         )
     rows, lists = slot_rows(counts)
     empty = pa.nulls(len(rows), pa.int64())
-    yield pa.RecordBatch.from_arrays([empty, empty, empty, empty, rows, lists], schema=schema)
+    yield pa.RecordBatch.from_arrays([empty, empty, empty, empty, pa.nulls(len(rows), pa.binary()), rows, lists], schema=schema)
+
+
+def _ties(classes: np.ndarray, sizes: np.ndarray, outlines: list[np.ndarray]) -> Iterator[tuple[int, int]]:
+    """Ties that join all classes between which a link is possible."""
+    levels = np.array([len(o) for o in outlines])
+    tables = {}
+    for level in np.unique(levels):
+        rows = np.flatnonzero(levels == level)
+        table = np.stack([outlines[i] for i in rows]).astype(np.int32)
+        tables[int(level)] = rows, table, _halved(table)
+    place = np.zeros(len(classes), dtype=np.int64)
+    for rows, _, _ in tables.values():
+        place[rows] = np.arange(len(rows))
+    waiting = np.ones(len(classes), dtype=bool)
+    for first in range(len(classes)):
+        if not waiting[first]:
+            continue
+        waiting[first], queue = False, [first]
+        while queue:
+            i = queue.pop()
+            level = int(levels[i])
+            _, table, halved = tables[level]
+            # Sets of similar size have as many bins, or half or twice as many.
+            for other, own, column in ((level, table, 1), (level // 2, halved, 1), (2 * level, table, 2)):
+                if other not in tables:
+                    continue
+                rows = tables[other][0]
+                j = np.flatnonzero(waiting[rows] & (4 * np.minimum(sizes[rows], sizes[i]) >= 3 * np.maximum(sizes[rows], sizes[i])))
+                apart = np.abs(tables[other][column][j] - own[place[i]]).sum(axis=1)
+                j = rows[j]
+                j = j[apart <= sizes[j] + sizes[i] - 2 * _least_common(sizes[j], sizes[i])]
+                waiting[j] = False
+                queue += j.tolist()
+                yield from ((int(classes[i]), int(classes[k])) for k in j)
+
+
+def _tie_groups(table: pa.Table) -> pa.Table:
+    table = table.sort_by("group")
+    groups, classes, sizes = (table[c].to_numpy() for c in ("group", "class", "size"))
+    outlines = [np.frombuffer(o.as_buffer(), dtype=np.uint8) for o in table["outline"]]
+    starts = np.flatnonzero(np.diff(groups, prepend=groups[0] - 1)) if len(groups) else []
+    ties = [t for a, b in zip(starts, [*starts[1:], len(groups)], strict=True) for t in _ties(classes[a:b], sizes[a:b], outlines[a:b])]
+    a, b = np.array(ties, dtype=np.int64).reshape(-1, 2).T
+    return pa.table({"a": a, "b": b})
 
 
 def _links(classes: np.ndarray, sides: np.ndarray, sets: list[np.ndarray]) -> tuple[np.ndarray, np.ndarray]:
@@ -172,9 +235,9 @@ def near_duplicates(docs: DataFrame, doc_id: str = "doc_id", text: str = "text")
     own = docs.select(F.col(doc_id).cast("long").alias("doc_id"), F.col(text).alias("text"))
     described = own.withColumn("variant", F.xxhash64("text"))
     described = materialize(
-        described.mapInArrow(_describe, "doc_id long, size long, class long, variant long, row int, counts array<long>")
+        described.mapInArrow(_describe, "doc_id long, size long, class long, variant long, outline binary, row int, counts array<long>")
     )
-    sets = described.where("row is null").select("doc_id", "size", "class", "variant")
+    sets = described.where("row is null").select("doc_id", "size", "class", "variant", "outline")
     counts = add_slot_rows(described.where("row is not null").select("row", "counts"))
 
     def rarest(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -191,18 +254,32 @@ def near_duplicates(docs: DataFrame, doc_id: str = "doc_id", text: str = "text")
                         names=["shingle", "class", "size"],
                     )
 
-    # Under one shingle, a link needs a chain of classes whose sizes differ by a quarter at most.
-    order = Window.partitionBy("shingle").orderBy("size", "class")
     prefixes = own.select("text").mapInArrow(rarest, "shingle long, class long, size int")
-    tied = prefixes.select("class", F.lag("class").over(order).alias("before"), "size", F.lag("size").over(order).alias("size_before"))
-    tied = tied.where("before <> class and 4 * size_before >= 3 * size").select(F.col("class").alias("a"), F.col("before").alias("b"))
+    own_shingle = Window.partitionBy("shingle")
+    met = prefixes.select("shingle", "class", "size", F.min("class").over(own_shingle).alias("least"), F.max("class").over(own_shingle).alias("most"))
+    met = met.where("least < most").select("shingle", "class", "size", F.count(F.lit(1)).over(own_shingle).alias("n"))
+    met = materialize(met)
+    # Near copies meet under many shingles: each set of classes is looked at once.
+    groups = met.where(F.col("n") <= COMPARED).groupBy("shingle").agg(F.array_sort(F.collect_set("class")).alias("classes"))
+    groups = groups.select("classes").distinct().select(F.xxhash64("classes").alias("group"), F.explode("classes").alias("class"))
+    first = sets.where("class is not null").groupBy("class").agg(
+        F.min("doc_id").alias("doc_id"), F.first("size").alias("size"), F.first("outline").alias("outline")
+    )
+    outlined = groups.join(first.select("class", "size", "outline"), "class")
+    task = F.pmod("group", F.lit(int(spark.conf.get("spark.sql.shuffle.partitions"))))
+    tied = outlined.groupBy(task).applyInArrow(_tie_groups, "a long, b long")
+    # Under a very common shingle, a link needs a chain of classes whose sizes differ by a quarter at most.
+    order = own_shingle.orderBy("size", "class")
+    chained = met.where(F.col("n") > COMPARED).select(
+        "class", "size", F.lag("class").over(order).alias("before"), F.lag("size").over(order).alias("size_before")
+    )
+    tied = tied.union(chained.where("4 * size_before >= 3 * size").select("class", "before"))
     clusters = connected_components(tied)
     roots = clusters.select(F.col("root").alias("class"), "root").distinct()
     members = clusters.select(F.col("node").alias("class"), "root").union(roots)
 
     # The cells of a cluster: all in one, or every pair of its blocks.
-    first = sets.where("class is not null").groupBy("class").agg(F.min("doc_id").alias("doc_id"), F.first("size").alias("size"))
-    members = materialize(members.join(first, "class"))
+    members = materialize(members.join(first.drop("outline"), "class"))
     volumes = members.groupBy("root").agg(F.sum("size").alias("volume"))
     total = volumes.agg(F.sum("volume")).first()[0] or 0
     blocks = F.ceil(F.col("volume") / CELL_SHINGLES).cast("int")
