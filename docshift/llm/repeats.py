@@ -4,13 +4,14 @@ A byte goes when it lies in a string of 50 bytes that also starts in a document
 smaller id.  Sorting all suffixes of a corpus would show that, but most of them match
 nothing, so first those that may are found:
 
-1. each 50-byte window is known by its *anchor*, the least hash of the strings of 20
+1. each 50-byte window is known by its *anchor*, the least hash of the strings of 16
    bytes in it.  Equal windows have equal anchors, and neighbouring windows mostly share
    theirs, so few hashes stand for all windows.  Strings that very many documents hold
    serve as anchors only where a window has no other, which keeps a common passage from
    gathering everything around it in one task;
-2. runs of windows whose anchor occurs in two documents are sent, with their bytes, to a
-   task chosen by the anchor;
+2. a run of windows with one anchor that an earlier document has byte for byte goes at
+   once.  Where documents share an anchor but not the whole run, the first run of each
+   kind is sent, with its bytes, to a task chosen by the anchor;
 3. there the windows are put in suffix order, equal ones by document.  In that order the
    previous smaller position of a window with an earlier copy lies in its own run of
    equal windows; its longest previous factor then has 50 bytes or more.
@@ -31,7 +32,7 @@ from docshift.llm.slots import SLOTS, add_slot_rows, count_slots, slot_rows, slo
 from docshift.llm.words import ragged
 
 #: Bytes of a passage that counts as repeated, and of the strings that anchor it.
-PASSAGE, ANCHOR = 50, 20
+PASSAGE, ANCHOR = 50, 16
 #: A string is common when its slot counts this many times the mean, and this much at least.
 COMMON_TIMES, COMMON_LEAST = 20, 1_000
 #: Bytes of input for each task that compares windows.
@@ -41,6 +42,7 @@ BLOCK_BYTES = 1 << 20
 
 #: Stands for a null id.
 _LAST = (1 << 63) - 1
+_SALT = np.uint64(0xD6E8FEB86659FD93)
 
 
 def _anchored_runs(block: TextBlock, common: np.ndarray | None) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
@@ -81,7 +83,11 @@ def _count_anchors(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch
 
 def _earlier_copies(table: pa.Table) -> pa.Table:
     """Runs of windows that a document with a smaller id also has."""
-    table = table.sort_by([("id", "ascending"), ("start", "ascending")])
+    known = table.filter(pc.is_null(table["bytes"]))
+    table = table.filter(pc.is_valid(table["bytes"])).sort_by([("id", "ascending"), ("start", "ascending")])
+    known = known.select(["id", "variant", "start", "end"])
+    if not len(table):
+        return known
     texts = table["bytes"].combine_chunks().cast(pa.large_binary())
     ids, begin = table["id"].to_numpy(), table["start"].to_numpy()
     offsets = np.frombuffer(texts.buffers()[1], dtype=np.int64)[texts.offset :][: len(texts) + 1]
@@ -101,9 +107,8 @@ def _earlier_copies(table: pa.Table) -> pa.Table:
     last[:-1] &= ~copied[1:] | (owner[1:] != owner[:-1])
     new, last = np.flatnonzero(new), np.flatnonzero(last)
     place = begin[owner[new]] + starts[new] - offsets[owner[new]]
-    return pa.table(
-        {"id": ids[owner[new]], "variant": table["variant"].to_numpy()[owner[new]], "start": place, "end": place + last - new + PASSAGE}
-    )
+    found = {"id": ids[owner[new]], "variant": table["variant"].to_numpy()[owner[new]], "start": place, "end": place + last - new + PASSAGE}
+    return pa.concat_tables([known, pa.table(found)])
 
 
 def find_repeats(docs: DataFrame, doc_id: str = "doc_id", text: str = "text") -> DataFrame:
@@ -126,43 +131,55 @@ def find_repeats(docs: DataFrame, doc_id: str = "doc_id", text: str = "text") ->
         for batch in batches:
             ids = batch.column(0).to_numpy()
             for block in text_blocks(batch.column(1), BLOCK_BYTES):
-                found, starts, _ = _anchored_runs(block, common)
-                pairs = np.unique(np.stack([block.text_of(starts).astype(np.uint64), found]), axis=1)
-                owner = pairs[0].astype(np.int64) + block.first
-                yield pa.RecordBatch.from_arrays([pa.array(pairs[1].view(np.int64)), pa.array(ids[owner])], names=["anchor", "id"])
+                found, starts, counts = _anchored_runs(block, common)
+                runs, owner = block.hashes(starts, starts + counts + PASSAGE - 1), block.text_of(starts)
+                once = np.unique(runs + owner.astype(np.uint64) * _SALT, return_index=True)[1]
+                yield pa.RecordBatch.from_arrays(
+                    [pa.array(x[once].view(np.int64)) for x in (found, runs)] + [pa.array(ids[owner[once] + block.first])],
+                    names=["anchor", "run", "__id"],
+                )
 
     def passages(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
-            ids, texts, lists = batch.column("__id").to_numpy(), batch.column(text), batch.column("__anchors")
-            variants = batch.column("__variant").to_numpy()
-            sizes = pc.list_value_length(lists).to_numpy()
-            shared, ends = lists.flatten().to_numpy().view(np.uint64), np.concatenate([[0], np.cumsum(sizes)])
+            ids, variants, texts = (batch.column(c) for c in ("__id", "__variant", text))
+            ids, variants, lists = ids.to_numpy(), variants.to_numpy(), [batch.column(c) for c in ("__copied", "__open")]
             for block in text_blocks(texts, BLOCK_BYTES):
                 found, starts, counts = _anchored_runs(block, common)
-                owner, salt = block.text_of(starts), np.uint64(0xD6E8FEB86659FD93)
-                known = np.repeat(np.arange(len(block)), sizes[block.first : block.last]).astype(np.uint64)
-                known = shared[ends[block.first] : ends[block.last]] ^ (known * salt)
-                kept = np.isin(found ^ (owner.astype(np.uint64) * salt), known)
-                found, starts, counts, owner = found[kept], starts[kept], counts[kept], owner[kept]
-                lengths = counts + PASSAGE - 1
+                owner = block.text_of(starts)
+                runs = block.hashes(starts, starts + counts + PASSAGE - 1) + owner.astype(np.uint64) * _SALT
+                copied, open_ = (np.isin(runs, _salted(some.slice(block.first, len(block)))) for some in lists)
+                # Runs without an earlier copy go with their bytes, the others as mere spans.
+                sent, at = copied | open_, starts - block.offsets[owner]
+                lengths = np.where(open_ & ~copied, counts + PASSAGE - 1, 0)[sent]
                 stops = np.concatenate([[0], np.cumsum(lengths)]).astype(np.int32)
-                data = pa.py_buffer(block.data[ragged(starts, lengths)].tobytes())
+                data = pa.py_buffer(block.data[ragged(starts[sent], lengths)].tobytes())
+                none = pa.py_buffer(np.packbits(lengths > 0, bitorder="little").tobytes())
                 yield pa.RecordBatch.from_arrays(
                     [
-                        pa.array((found % np.uint64(cells)).astype(np.int32)), pa.array(ids[owner + block.first]),
-                        pa.array(variants[owner + block.first]), pa.array(starts - block.offsets[owner]),
-                        pa.Array.from_buffers(pa.binary(), len(found), [None, pa.py_buffer(stops), data]),
+                        pa.array((found[sent] % np.uint64(cells)).astype(np.int32)),
+                        pa.array(ids[owner[sent] + block.first]), pa.array(variants[owner[sent] + block.first]),
+                        pa.array(at[sent]), pa.array((at + counts + PASSAGE - 1)[sent]),
+                        pa.Array.from_buffers(pa.binary(), len(lengths), [none, pa.py_buffer(stops), data]),
                     ],
-                    names=["cell", "id", "variant", "start", "bytes"],
+                    names=["cell", "id", "variant", "start", "end", "bytes"],
                 )
 
     # Both joins take the same rows dealt out by id, so Spark shuffles the texts once.
     keyed = docs.withColumns({"__id": F.coalesce(F.col(doc_id).cast("long"), F.lit(_LAST)), "__variant": F.xxhash64(text)})
-    own = Window.partitionBy("anchor")
-    shared = keyed.select("__id", text).mapInArrow(anchors, "anchor long, __id long")
-    shared = shared.select("anchor", "__id", F.min("__id").over(own).alias("first"), F.max("__id").over(own).alias("last"))
-    shared = shared.where("first < last").groupBy("__id").agg(F.collect_set("anchor").alias("__anchors"))
-    sent = keyed.join(shared, "__id").mapInArrow(passages, "cell int, id long, variant long, start long, bytes binary")
+    runs = keyed.select("__id", text).mapInArrow(anchors, "anchor long, run long, __id long")
+    runs = runs.repartition("anchor").sortWithinPartitions("anchor", "run", "__id")
+    anchor, run = Window.partitionBy("anchor"), Window.partitionBy("anchor", "run")
+    runs = runs.withColumns(
+        {
+            "copied": F.min("__id").over(run) < F.col("__id"),
+            "open": (F.min("run").over(anchor) < F.max("run").over(anchor)) & (F.min("__id").over(anchor) < F.max("__id").over(anchor)),
+        }
+    )
+    shared = runs.where("copied or open").groupBy("__id").agg(
+        F.collect_list(F.when(F.col("copied"), F.col("run"))).alias("__copied"),
+        F.collect_list(F.when(~F.col("copied"), F.col("run"))).alias("__open"),
+    )
+    sent = keyed.join(shared, "__id").mapInArrow(passages, "cell int, id long, variant long, start long, end long, bytes binary")
     found = sent.groupBy("cell").applyInArrow(_earlier_copies, "id long, variant long, start long, end long")
     parts = found.groupBy(F.col("id").alias("__id")).agg(F.collect_list(F.struct("start", "end", "variant")).alias("__parts"))
     joined = keyed.join(parts, "__id", "left")
@@ -171,6 +188,12 @@ def find_repeats(docs: DataFrame, doc_id: str = "doc_id", text: str = "text") ->
     return joined.withColumn("repeats", merged(mine)).drop("__id", "__variant", "__parts")
 
 
+def _salted(lists: pa.Array) -> np.ndarray:
+    """All numbers of the lists, told apart by the list they are in."""
+    owner = np.repeat(np.arange(len(lists)), pc.list_value_length(lists).to_numpy()).astype(np.uint64)
+    return lists.flatten().to_numpy().view(np.uint64) + owner * _SALT
+
+
 def _merge_spans(parts: pa.Array) -> pa.Array:
     """Spans in order, with those that touch or overlap made one; none for null."""
     counts, all_starts, all_ends = [0], [], []
