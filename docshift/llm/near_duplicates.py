@@ -30,7 +30,7 @@ from docshift.llm.blocks import TextBlock, mix, text_blocks, windows
 from docshift.llm.components import connected_components
 from docshift.llm.slots import SLOTS, add_slot_rows, count_slots, slot_rows, slots
 from docshift.llm.words import ragged
-from docshift.session import materialize, scratch_dir
+from docshift.session import materialize
 
 SHINGLE_WORDS = 5
 #: Shingles that one task compares with as many others.
@@ -290,9 +290,7 @@ def near_duplicates(docs: DataFrame, doc_id: str = "doc_id", text: str = "text")
     cell = F.when(F.col("blocks") == 1, F.struct(together.alias("x"), F.lit(-1).alias("y"), F.lit(-1).alias("z"))).otherwise(
         F.struct(F.col("root").alias("x"), F.least("block", "other").alias("y"), F.greatest("block", "other").alias("z"))
     )
-    # Written, so that joining the texts broadcasts this list only if its size allows.
-    path = scratch_dir(spark, "near-duplicate-cells")
-    dealt.groupBy("doc_id", "class", "block").agg(F.collect_set(cell).alias("cells")).write.parquet(path)
+    dealt = dealt.groupBy("doc_id", "class", "block").agg(F.collect_set(cell).alias("cells"))
 
     def compare(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
@@ -304,7 +302,8 @@ def near_duplicates(docs: DataFrame, doc_id: str = "doc_id", text: str = "text")
                 yield pa.RecordBatch.from_arrays([*rest, shingles], names=["class", "block", "cells", "shingles"])
 
     spec = "class long, block int, cells array<struct<x:long,y:int,z:int>>, shingles array<long>"
-    compared = own.join(spark.read.parquet(path), "doc_id").select("text", "class", "block", "cells").mapInArrow(compare, spec)
+    # This list grows with the corpus: never broadcast it.
+    compared = own.hint("merge").join(dealt, "doc_id").select("text", "class", "block", "cells").mapInArrow(compare, spec)
     cells = compared.select(F.explode("cells").alias("cell"), "class", "block", "shingles")
     links = cells.groupBy("cell").applyInArrow(_link_cell, "a long, b long")
     components = connected_components(links)
