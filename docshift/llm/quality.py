@@ -44,6 +44,7 @@ COUNTS = "n_words long, word_chars long, n_symbols long, n_dup_lines long, n_rep
 _SYMBOL = np.isin(np.arange(256), list(b"#*$%&|<>"))
 _UPPER = np.isin(np.arange(256), np.arange(65, 91))
 _MARK = np.isin(np.arange(256), list(rb"""!"'()+,-./:;=?@[\]^_`{}~"""))
+_SALT = np.uint64(0xD6E8FEB86659FD93)
 _CODE_POINT = ((np.arange(256) & 0xC0) != 0x80) & ~SPACE
 
 
@@ -56,10 +57,9 @@ def _measure(column: pa.Array) -> list[np.ndarray]:
         blank = np.concatenate([[0], np.cumsum(~SPACE[block.data])])
         filled = blank[ends] > blank[starts]
         starts, ends = starts[filled], ends[filled]
-        text = block.text_of(starts).astype(np.uint64)
-        keys = np.unique(np.stack([text, block.hashes(starts, ends)]), axis=1)[0] if len(starts) else text
-        n_lines = np.bincount(text.astype(np.int64), minlength=len(block))
-        n_dup_lines = n_lines - np.bincount(keys.astype(np.int64), minlength=len(block))
+        text = block.text_of(starts)
+        once = np.unique(block.hashes(starts, ends) + text.astype(np.uint64) * _SALT, return_index=True)[1]
+        n_dup_lines = np.bincount(text, minlength=len(block)) - np.bincount(text[once], minlength=len(block))
 
         words = block.hashes(*block.word_spans)
         same = np.zeros(len(words) + 1, dtype=np.int64)
@@ -69,10 +69,9 @@ def _measure(column: pa.Array) -> list[np.ndarray]:
 
         found, at = windows(words, block.word_offsets, REPEAT_WORDS)
         owner = np.searchsorted(block.word_offsets, at, side="right").astype(np.uint64)
-        again = at[repeated(found + owner * np.uint64(0xD6E8FEB86659FD93))]
-        edge = np.zeros(len(block.word_spans[0]) + 1, dtype=np.int64)
-        np.add.at(edge, again, 1)
-        np.add.at(edge, again + REPEAT_WORDS, -1)
+        again = at[repeated(found + owner * _SALT)]
+        size = len(words) + 1
+        edge = np.bincount(again, minlength=size) - np.bincount(again + REPEAT_WORDS, minlength=size)
         covered = np.concatenate([[0], np.cumsum(np.cumsum(edge[:-1]) > 0)])
         n_repeat = covered[block.word_offsets[1:]] - covered[block.word_offsets[:-1]]
         sums = [block.sums(table[block.data]) for table in (_CODE_POINT, _SYMBOL, _UPPER, _MARK)]
