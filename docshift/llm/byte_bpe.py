@@ -236,7 +236,7 @@ def rank_file(name: str = "byte_bpe_multi_50k.tiktoken", folder: str | None = No
 
 
 #: Texts are encoded together up to this many characters.
-_TOGETHER = 2 << 20
+_TOGETHER = 1 << 20
 
 
 def encode_text(text: Column, path: str) -> Column:

@@ -7,7 +7,7 @@ from collections.abc import Callable, Hashable, Iterator
 import numpy as np
 
 #: Distinct words that a task remembers before it starts afresh.
-REMEMBERED = 400_000
+REMEMBERED = 200_000
 
 
 def ragged(starts: np.ndarray, lengths: np.ndarray) -> np.ndarray:
