@@ -26,6 +26,8 @@ from docshift.llm.words import WordIds, together
 
 #: A block closes once it holds this many ids; a document is never split.
 BLOCK_IDS = 2 << 20
+#: Distinct words that a task remembers before it starts afresh.
+REMEMBERED = 1_000_000
 
 BLOCKS = (
     "part int, block int, n_docs long, n_tokens long, doc_ids array<bigint>, id_bytes int, ids binary, "
@@ -34,9 +36,8 @@ BLOCKS = (
 DOCUMENTS = "doc_id long, start long, n_tokens long, ids binary"
 
 
-#: A comma or full stop after a letter and before white space, which is a token of its own.
-_LONE_MARK = re.compile(rb"(?<=[a-z])([.,])(?=[ \n])")
-
+#: Where an ASCII letter meets a mark other than an apostrophe: always a token's edge.
+_EDGE = re.compile(rb"([a-z])(?=[!-&(-/:-@\[-`{-~])")
 _BETWEEN = b"\x07"
 
 
@@ -49,7 +50,7 @@ class WordTokenizer:
         self.tokenizer.encode_special_tokens = True
         self.id_bytes = 2 if self.tokenizer.get_vocab_size(with_added_tokens=True) <= 1 << 16 else 4
         self.between = self._ids(_BETWEEN.decode())[0]
-        self.words = WordIds(self._learn)
+        self.words = WordIds(self._learn, REMEMBERED)
 
     def _learn(self, words: list[bytes]) -> tuple[np.ndarray, np.ndarray]:
         """Ids of distinct words: encoded as one text, with a mark between them that no
@@ -70,7 +71,7 @@ class WordTokenizer:
         cut: list[bytes] = []
         sizes = [0]
         for text in texts:
-            cut += _LONE_MARK.sub(rb" \1 ", text.encode().lower()).split()
+            cut += _EDGE.sub(rb"\1 ", text.encode().lower()).split()
             sizes.append(len(cut))
         ids, lengths = self.words(cut)
         return ids, np.diff(np.concatenate([[0], np.cumsum(lengths)])[sizes])
