@@ -117,7 +117,7 @@ def write_token_files(docs: DataFrame, path: str, tokenizer: str, end_id: int, d
         for batch in batches:
             keys, texts = batch.column(0).to_pylist(), batch.column(1)
             sizes = np.array([n or 0 for n in pa.compute.binary_length(texts).to_pylist()])
-            for a, b in together(sizes, 2 << 20):
+            for a, b in together(sizes, 6 << 20):
                 found, lengths = encoder.encode([t or "" for t in texts.slice(a, b - a).to_pylist()])
                 ids.append(np.insert(found, np.cumsum(lengths), end_id))
                 counts.append(lengths + 1)
