@@ -145,7 +145,7 @@ class ByteBpe:
         ranks = self.pairs(np.array(ids[:-1]), np.array(ids[1:])).tolist()
         queue = [(rank, i) for i, rank in enumerate(ranks) if rank != _NONE]
         heapq.heapify(queue)
-        pair = lambda a, b: int(self.pairs(np.array([a]), np.array([b]))[0])
+        pair = lambda a, b: int(self.pairs(np.array([a]), np.array([b]))[0])
         while queue:
             rank, i = heapq.heappop(queue)
             if ids[i] < 0 or ranks[i] != rank:

@@ -100,7 +100,7 @@ def _notice_pairs() -> list[tuple[int, np.ndarray]]:
 def _vary(notice: str, filler: list[str], rng: np.random.Generator) -> str:
     """The notice with a few words lost and some ordinary words around it."""
     words = [w for w in notice.split() if rng.random() > 0.05]
-    around = lambda: list(rng.choice(filler, rng.integers(0, 8))) if filler and rng.random() < 0.5 else []
+    around = lambda: list(rng.choice(filler, rng.integers(0, 8))) if filler and rng.random() < 0.5 else []
     return " ".join([*around(), *words, *around()])
 
 

@@ -128,7 +128,7 @@ def mix_sources(
     repeat = F.explode(F.sequence(F.lit(0), F.lit(REPEATS - 1)))
     passes = placed.withColumn("pass", repeat).withColumn("first", F.col("at") + F.col("pass") * F.col("source_size"))
     passes = passes.withColumn("end", F.least(F.col("first") + F.col("size"), "words"))
-    block_of = lambda word: F.expr(f"({word}) * n_blocks div words")
+    block_of = lambda word: F.expr(f"({word}) * n_blocks div words")
     cut = passes.withColumn(
         "block",
         F.explode_outer(F.when(F.col("first") < F.col("end"), F.sequence(block_of("first"), block_of("end - 1")))),

@@ -248,7 +248,7 @@ def near_duplicates(docs: DataFrame, doc_id: str = "doc_id", text: str = "text")
                 if new:
                     kept = [_prefix(len(s)) for _, s in new]
                     shingles = np.concatenate([_in_order(s, counts)[:n] for (_, s), n in zip(new, kept, strict=True)])
-                    per = lambda values: pa.array(np.repeat(np.array(values, dtype=np.int64), kept))  # noqa: B023, E731
+                    per = lambda values: pa.array(np.repeat(np.array(values, dtype=np.int64), kept))
                     yield pa.RecordBatch.from_arrays(
                         [pa.array(shingles.view(np.int64)), per([c for c, _ in new]), per([len(s) for _, s in new]).cast(pa.int32())],
                         names=["shingle", "class", "size"],

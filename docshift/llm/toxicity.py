@@ -157,7 +157,8 @@ def fit(docs: DataFrame, labels: DataFrame, doc_id: str = "doc_id", text: str =
     chosen = [usable.where(F.col("toxic") == y).orderBy(F.xxhash64("id"), "id").limit(TRAINING_TEXTS) for y in (0, 1)]
     # At most twice TRAINING_TEXTS rows of two numbers.
     chosen = F.broadcast(chosen[0].union(chosen[1]))
-    sample = materialize(docs.join(chosen, F.col(doc_id) == F.col("id")).select(F.col(text).alias("text"), "toxic").distinct())
+    texts = docs.select(F.col(doc_id).alias("id"), F.col(text).alias("text"))
+    sample = materialize(texts.join(chosen, "id").select("text", "toxic").distinct())
     n = dict(sample.groupBy("toxic").count().collect())
     if len(n) < 2:
         return Model()

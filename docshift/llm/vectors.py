@@ -101,7 +101,7 @@ def nearest_neighbours(
     vectors, those with null or non-finite components and those whose length differs from
     the commonest take no part.  With no more than ``k`` candidates all are returned.
     """
-    own = lambda df: df.select(F.col(vec_id).cast("long").alias("vec_id"), F.col(embedding).cast("array<double>").alias("v"))
+    own = lambda df: df.select(F.col(vec_id).cast("long").alias("vec_id"), F.col(embedding).cast("array<double>").alias("v"))
     sound = F.forall("v", lambda x: x.isNotNull() & ~F.isnan(x) & (F.abs(x) != float("inf"))) & F.exists("v", lambda x: x != 0)
     usable = own(vectors).where(F.col("vec_id").isNotNull() & F.col("v").isNotNull() & sound)
     sizes = usable.groupBy(F.size("v").alias("dims")).count().orderBy(F.desc("count"), "dims").limit(1).collect()
@@ -117,7 +117,7 @@ def nearest_neighbours(
     shards, blocks = -(-total // VECTORS_IN_CELL), max(1, -(-asked.count() // QUERIES_IN_CELL))
 
     def search(near: pa.Table, asked: pa.Table) -> pa.Table:
-        matrix = lambda t: t["v"].combine_chunks().flatten().to_numpy().reshape(-1, dims)
+        matrix = lambda t: t["v"].combine_chunks().flatten().to_numpy().reshape(-1, dims)
         out: list[tuple[np.ndarray, ...]] = [(np.zeros(0, np.int64), np.zeros(0, np.int64), np.zeros(0))]
         if near.num_rows and asked.num_rows:
             points, ids = matrix(near), near["vec_id"].to_numpy()
@@ -131,8 +131,8 @@ def nearest_neighbours(
         return pa.table(dict(zip(("query_id", "vec_id", "score"), map(np.concatenate, zip(*out, strict=True)), strict=True)))
 
     # Every block of queries meets every shard of vectors once.
-    every = lambda n: F.explode(F.sequence(F.lit(0), F.lit(n - 1)))
-    part = lambda n: F.pmod(F.xxhash64("vec_id"), F.lit(n)).cast("int")
+    every = lambda n: F.explode(F.sequence(F.lit(0), F.lit(n - 1)))
+    part = lambda n: F.pmod(F.xxhash64("vec_id"), F.lit(n)).cast("int")
     left = usable.withColumn("shard", part(shards)).withColumn("block", every(blocks)).groupBy("shard", "block")
     right = asked.withColumn("block", part(blocks)).withColumn("shard", every(shards)).groupBy("shard", "block")
     found = left.cogroup(right).applyInArrow(search, "query_id long, vec_id long, score double")
