@@ -28,7 +28,7 @@ from pyspark.sql import functions as F
 
 from docshift.llm.blocks import TextBlock, mix, text_blocks, windows
 from docshift.llm.components import connected_components
-from docshift.llm.slots import SLOTS, add_slot_rows, count_slots, slot_rows, slots
+from docshift.llm.slots import SLOTS, add_slot_rows, count_in_slots, slot_rows, slots
 from docshift.llm.words import ragged
 from docshift.session import materialize
 
@@ -98,7 +98,7 @@ def _describe(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         sizes, classes, outlines = [], [], []
         for block in text_blocks(batch.column(1)):
             sets = shingle_sets(block)
-            counts += count_slots(np.concatenate(sets))
+            count_in_slots(counts, np.concatenate(sets))
             sizes += map(len, sets)
             classes += [_signature(s) if len(s) else None for s in sets]
             outlines += [_outline(s) for s in sets]

@@ -28,7 +28,7 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from docshift.llm.blocks import TextBlock, text_blocks
-from docshift.llm.slots import SLOTS, add_slot_rows, count_slots, slot_rows, slots
+from docshift.llm.slots import SLOTS, add_slot_rows, count_in_slots, slot_rows, slots
 from docshift.llm.words import ragged
 
 #: Bytes of a passage that counts as repeated, and of the strings that anchor it.
@@ -36,9 +36,7 @@ PASSAGE, ANCHOR = 50, 16
 #: A string is common when its slot counts this many times the mean, and this much at least.
 COMMON_TIMES, COMMON_LEAST = 20, 1_000
 #: Bytes of input for each task that compares windows.
-BYTES_IN_CELL = 2_000_000
-#: Bytes of text that a task hashes at once.
-BLOCK_BYTES = 1 << 20
+BYTES_IN_CELL = 500_000
 
 #: Stands for a null id.
 _LAST = (1 << 63) - 1
@@ -74,8 +72,8 @@ def _anchored_runs(block: TextBlock, common: np.ndarray | None) -> tuple[np.ndar
 def _count_anchors(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     counts, size = np.zeros(SLOTS, dtype=np.int64), 0
     for batch in batches:
-        for block in text_blocks(batch.column(0), BLOCK_BYTES):
-            counts += count_slots(_anchored_runs(block, None)[0])
+        for block in text_blocks(batch.column(0)):
+            count_in_slots(counts, _anchored_runs(block, None)[0])
             size += len(block.data)
     rows, lists = slot_rows(counts)
     yield pa.RecordBatch.from_arrays([rows, lists, pa.array([size, *[0] * (len(rows) - 1)])], names=["row", "counts", "size"])
@@ -130,7 +128,7 @@ def find_repeats(docs: DataFrame, doc_id: str = "doc_id", text: str = "text") ->
     def anchors(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             ids = batch.column(0).to_numpy()
-            for block in text_blocks(batch.column(1), BLOCK_BYTES):
+            for block in text_blocks(batch.column(1)):
                 found, starts, counts = _anchored_runs(block, common)
                 runs, owner = block.hashes(starts, starts + counts + PASSAGE - 1), block.text_of(starts)
                 once = np.unique(runs + owner.astype(np.uint64) * _SALT, return_index=True)[1]
@@ -143,7 +141,7 @@ def find_repeats(docs: DataFrame, doc_id: str = "doc_id", text: str = "text") ->
         for batch in batches:
             ids, variants, texts = (batch.column(c) for c in ("__id", "__variant", text))
             ids, variants, lists = ids.to_numpy(), variants.to_numpy(), [batch.column(c) for c in ("__copied", "__open")]
-            for block in text_blocks(texts, BLOCK_BYTES):
+            for block in text_blocks(texts):
                 found, starts, counts = _anchored_runs(block, common)
                 owner = block.text_of(starts)
                 runs = block.hashes(starts, starts + counts + PASSAGE - 1) + owner.astype(np.uint64) * _SALT

@@ -18,8 +18,8 @@ def slots(hashes: np.ndarray) -> np.ndarray:
     return (hashes >> np.uint64(44)).astype(np.int64)
 
 
-def count_slots(hashes: np.ndarray) -> np.ndarray:
-    return np.bincount(slots(hashes), minlength=SLOTS)
+def count_in_slots(counts: np.ndarray, hashes: np.ndarray) -> None:
+    np.add.at(counts, slots(hashes), 1)
 
 
 def slot_rows(counts: np.ndarray) -> tuple[pa.Array, pa.Array]:
