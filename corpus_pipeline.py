@@ -34,7 +34,8 @@ def keep_one_of_each_group(spark: SparkSession, docs: DataFrame, tables_dir: str
 
 def drop_repeated_passages(spark: SparkSession, docs: DataFrame, tables_dir: str) -> DataFrame:
     """Cut passages that an earlier document has; the documents themselves stay."""
-    cut = repeats.find_repeats(docs)
+    # n_chars is worked out anew; without it both joins inside share one shuffle of the texts.
+    cut = repeats.find_repeats(docs.drop("n_chars"))
     cut = cut.withColumn("text", F.when(F.size("repeats") > 0, repeats.text_without(F.col("text"), F.col("repeats"))).otherwise(F.col("text")))
     return cut.withColumn("n_chars", F.length("text").cast("long")).select(*docs.columns)
 
