@@ -35,7 +35,7 @@ def nan_to_null(c: Column | str, data_type: T.DataType) -> Column:
 
 def logical_bytes(c: Column | str, data_type: T.DataType) -> Column:
     """Logical size of one cell: UTF-8 length of a string, the summed lengths of a
-    list of strings, 8 for any other non-null scalar and 0 for null (NaN is null)."""
+    list of strings, 8 for any other non-null scalar and 0 for null."""
     c = col_of(c)
     if isinstance(data_type, T.StringType):
         return F.coalesce(F.octet_length(c).cast("long"), F.lit(0).cast("long"))
@@ -45,7 +45,7 @@ def logical_bytes(c: Column | str, data_type: T.DataType) -> Column:
             lambda acc, x: acc + F.coalesce(F.octet_length(x).cast("long"), F.lit(0).cast("long")),
         )
         return F.coalesce(lengths, F.lit(0).cast("long"))
-    return F.when(nan_to_null(c, data_type).isNotNull(), F.lit(8).cast("long")).otherwise(
+    return F.when(c.isNotNull(), F.lit(8).cast("long")).otherwise(
         F.lit(0).cast("long")
     )
 
@@ -105,8 +105,8 @@ def title_case_letter_runs(c: Column | str) -> Column:
 
 
 # Text that names a real calendar date and time: 'YYYY-MM-DD HH:MM:SS' or with a 'T'.
-_TIMESTAMP_TEXT = r"^\d{4}-\d{2}-\d{2}[ T]\d{2}:\d{2}:\d{2}$"
-_DATE_TEXT = r"^\d{4}-\d{2}-\d{2}$"
+_TIMESTAMP_TEXT = r"^\d{4}-\d{2}-\d{2}[ T]\d{2}:\d{2}:\d{2}\z"
+_DATE_TEXT = r"^\d{4}-\d{2}-\d{2}\z"
 
 
 def parse_timestamp_text(c: Column | str) -> Column:
@@ -115,8 +115,8 @@ def parse_timestamp_text(c: Column | str) -> Column:
     c = col_of(c)
     return F.when(
         c.rlike(_TIMESTAMP_TEXT),
-        F.try_to_timestamp(F.regexp_replace(c, "T", " "), F.lit("yyyy-MM-dd HH:mm:ss")),
-    ).cast("timestamp_ntz")
+        c.try_cast("timestamp_ntz"),
+    )
 
 
 def parse_date_text(c: Column | str) -> Column:

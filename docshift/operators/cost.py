@@ -112,8 +112,8 @@ def io_usage(log: DataFrame, by: Sequence[Column] = ()) -> DataFrame:
     ]
     grouped = log.groupBy(*by).agg(*aggs) if by else log.agg(*aggs)
     days = F.datediff("last_day", "first_day") + 1
-    monthly_reads = F.floor(F.col("reads") / days * F.lit(DAYS_PER_MONTH)).cast("long")
-    monthly_writes = F.floor(F.col("writes") / days * F.lit(DAYS_PER_MONTH)).cast("long")
+    monthly_reads = F.floor(F.col("reads") * F.lit(DAYS_PER_MONTH) / days).cast("long")
+    monthly_writes = F.floor(F.col("writes") * F.lit(DAYS_PER_MONTH) / days).cast("long")
     keys = [c for c in grouped.columns if c not in ("queries", "reads", "writes", "first_day", "last_day")]
     return (
         grouped.where(F.col("queries") > 0)

@@ -34,7 +34,7 @@ def store_model_rules(join_ratio: Column, write_share_raw: Column) -> list[Colum
         .otherwise(F.lit("document"))
     )
     confidence = (
-        F.when(join_ratio > 0.20, F.round(F.least(F.lit(0.95), F.lit(0.60) + join_ratio), 3))
+        F.when(join_ratio > 0.20, F.round(F.least(F.lit(0.95), join_ratio.cast("decimal(5,4)") + F.expr("0.6000")), 3).cast("double"))
         .when(join_ratio < 0.10, F.lit(0.70))
         .otherwise(F.lit(0.5))
     )

@@ -166,6 +166,23 @@ def review_documents(reviews: DataFrame, products: DataFrame, users: DataFrame)
 
 METADATA_TYPE = "map<string,string>"
 
+#: A number outside quotes, after whatever stands before it.
+_NUMBER = r'\G((?:[^"\-0-9]++|"[^"\\]*+(?:\\.[^"\\]*+)*+")*+)(-?[0-9]+(?:\.[0-9]+)?(?:[eE][+-]?[0-9]+)?)'
+
+
+def metadata_map(text: Column) -> Column:
+    """Top-level keys of a JSON object, with numbers as they were written; null for
+    anything but one valid object."""
+
+    def parse(json: Column) -> Column:
+        whole = F.from_json(F.concat(F.lit("["), json, F.lit("]")), f"array<{METADATA_TYPE}>", {"allowSingleQuotes": "false"})
+        return F.when(F.size(whole) == 1, F.element_at(whole, 1))
+
+    quoted = parse(F.regexp_replace(text, _NUMBER, '$1"$2"'))
+    return F.map_zip_with(
+        parse(text), quoted, lambda _, own, number: F.when(own.startswith("{") | own.startswith("["), own).otherwise(number)
+    )
+
 
 def event_documents(events: DataFrame) -> DataFrame:
     """Events as time-series documents: ``id`` becomes ``event_id`` and the metadata
@@ -177,7 +194,7 @@ def event_documents(events: DataFrame) -> DataFrame:
         "product_id",
         "session_id",
         "timestamp",
-        F.from_json("metadata", METADATA_TYPE).alias("metadata"),
+        metadata_map(F.col("metadata")).alias("metadata"),
     )
 
 

@@ -55,7 +55,7 @@ def cell_text_sql(name: str, data_type: T.DataType) -> str:
     if isinstance(data_type, T.StringType):
         return c
     if _is_float(data_type):
-        return f"CAST(CASE WHEN isnan({c}) THEN NULL ELSE {c} END AS STRING)"
+        return f"CAST(CASE WHEN isnan({c}) THEN NULL ELSE {c} + 0.0 END AS STRING)"
     if isinstance(data_type, (T.ArrayType, T.MapType, T.StructType)):
         return f"to_json({c})"
     return f"CAST({c} AS STRING)"
@@ -197,8 +197,8 @@ def profile_cardinality(tables: Mapping[str, DataFrame], approx: bool = False,
 
 
 # Whole-value patterns for type inference; no surrounding spaces are allowed.
-_LONG_TEXT = r"^-?[0-9]+$"
-_DOUBLE_TEXT = r"^-?([0-9]+(\.[0-9]*)?|\.[0-9]+)([eE][-+]?[0-9]+)?$"
+_LONG_TEXT = r"^-?[0-9]+\z"
+_DOUBLE_TEXT = r"^-?([0-9]+(\.[0-9]*)?|\.[0-9]+)([eE][-+]?[0-9]+)?\z"
 
 
 def text_type_fits(c: Column) -> list[tuple[str, Column]]:

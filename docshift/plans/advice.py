@@ -118,7 +118,7 @@ WITH s AS (
   FROM query_log HAVING count(*) > 0)
 SELECT jr AS join_ratio,
        CASE WHEN jr > 0.20 THEN 'document' WHEN jr < 0.10 THEN 'key-value' ELSE 'document' END AS model,
-       CASE WHEN jr > 0.20 THEN round(least(0.95, 0.60 + jr), 3) WHEN jr < 0.10 THEN 0.70 ELSE 0.5 END AS confidence,
+       CASE WHEN jr > 0.20 THEN CAST(round(least(0.95, 0.60 + CAST(jr AS DECIMAL(5, 4))), 3) AS DOUBLE) WHEN jr < 0.10 THEN 0.70 ELSE 0.5 END AS confidence,
        round(ws, 4) AS write_share, ws > 0.60 AS wide_column_flag
 FROM s
 """
@@ -131,7 +131,7 @@ WITH s AS (
   FROM query_log GROUP BY CAST(ts AS DATE))
 SELECT day, CAST(queries AS BIGINT) AS queries, jr AS join_ratio,
        CASE WHEN jr > 0.20 THEN 'document' WHEN jr < 0.10 THEN 'key-value' ELSE 'document' END AS model,
-       CASE WHEN jr > 0.20 THEN round(least(0.95, 0.60 + jr), 3) WHEN jr < 0.10 THEN 0.70 ELSE 0.5 END AS confidence,
+       CASE WHEN jr > 0.20 THEN CAST(round(least(0.95, 0.60 + CAST(jr AS DECIMAL(5, 4))), 3) AS DOUBLE) WHEN jr < 0.10 THEN 0.70 ELSE 0.5 END AS confidence,
        ws > 0.60 AS wide_column_flag
 FROM s
 """
@@ -142,8 +142,8 @@ WITH s AS (
          date_diff('day', min(CAST(ts AS DATE)), max(CAST(ts AS DATE))) + 1 AS days
   FROM query_log HAVING count(*) > 0)
 SELECT CAST(days AS INTEGER) AS days,
-       CAST(floor(CAST(r AS DOUBLE) / days * 30) AS BIGINT) AS monthly_reads,
-       CAST(floor(CAST(w AS DOUBLE) / days * 30) AS BIGINT) AS monthly_writes,
-       round(floor(CAST(r AS DOUBLE) / days * 30) * 2.5 * 0.10 / (1024.0 * 1024.0), 4) AS egress_gb
+       CAST(floor(CAST(r * 30 AS DOUBLE) / days) AS BIGINT) AS monthly_reads,
+       CAST(floor(CAST(w * 30 AS DOUBLE) / days) AS BIGINT) AS monthly_writes,
+       round(floor(CAST(r * 30 AS DOUBLE) / days) * 2.5 * 0.10 / (1024.0 * 1024.0), 4) AS egress_gb
 FROM s
 """

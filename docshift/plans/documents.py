@@ -98,9 +98,12 @@ def check_unique_keys(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 
 def reconcile_counts(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Compare source and embedded counts; the lost source rows are written to the shared
+    scratch folder."""
     users, orders, lines, products = _shop(spark, tables_dir, M.USERS, M.ORDERS, M.LINES, M.PRODUCTS)
     user_docs = D.user_documents(users, orders, lines, products)
-    summary, _lost = C.reconcile_counts(users, orders, lines, user_docs)
+    summary, lost = C.reconcile_counts(users, orders, lines, user_docs)
+    lost.write.parquet(scratch_dir(spark, "lost-rows"))
     return summary
 
 

@@ -55,7 +55,11 @@ def _conformed(spark: SparkSession, tables_dir: str) -> dict[str, DataFrame]:
 
 
 def conform_order_items(spark: SparkSession, tables_dir: str) -> DataFrame:
-    return _conformed(spark, tables_dir)["order_items"]
+    """The conformed items; rejected ones are written with the missing key to the shared
+    scratch folder."""
+    tables = _conformed(spark, tables_dir)
+    tables["_rejected_items"].write.parquet(scratch_dir(spark, "rejected-items"))
+    return tables["order_items"]
 
 
 def conform_reviews(spark: SparkSession, tables_dir: str) -> DataFrame:

@@ -6,20 +6,21 @@ from pyspark.sql import DataFrame, SparkSession
 
 from docshift import model as M
 from docshift.session import scratch_dir
-from docshift.sources.catalog import read_table
+from docshift.sources.catalog import read_table, table_path
 from docshift.streaming import events as T1
 from docshift.streaming import reviews as T2
 
 
-def table_stream(spark: SparkSession, tables_dir: str, name: str, files_per_batch: int = 1) -> DataFrame:
-    """A shop table read as a stream of its Parquet files, oldest first."""
-    schema = read_table(spark, tables_dir, name).schema
-    return (
-        spark.readStream.schema(schema)
-        .option("pathGlobFilter", f"{name}.parquet")
-        .option("maxFilesPerTrigger", files_per_batch)
-        .parquet(tables_dir)
-    )
+def table_stream(spark: SparkSession, tables_dir: str, name: str, files_per_batch: int | None = None) -> DataFrame:
+    """A shop table, one file or a folder of part files, read as a stream of its files,
+    oldest first; ``files_per_batch`` limits a batch."""
+    stream = spark.readStream.schema(read_table(spark, tables_dir, name).schema)
+    if files_per_batch:
+        stream = stream.option("maxFilesPerTrigger", files_per_batch)
+    path = spark._jvm.org.apache.hadoop.fs.Path(table_path(tables_dir, name))
+    if path.getFileSystem(spark._jsc.hadoopConfiguration()).getFileStatus(path).isDirectory():
+        return stream.parquet(table_path(tables_dir, name))
+    return stream.option("pathGlobFilter", f"{name}.parquet").parquet(tables_dir)
 
 
 def stream_event_ingest(spark: SparkSession, tables_dir: str) -> DataFrame:

@@ -134,6 +134,8 @@ def write_csv_tables(tables: Mapping[str, DataFrame], folder: str) -> DataFrame:
             .option("escape", '"')
             .option("quote", '"')
             .option("nullValue", "")
+            .option("ignoreLeadingWhiteSpace", False)
+            .option("ignoreTrailingWhiteSpace", False)
             .option("dateFormat", "yyyy-MM-dd")
             .option("timestampFormat", "yyyy-MM-dd HH:mm:ss")
             .option("timestampNTZFormat", "yyyy-MM-dd HH:mm:ss")
