@@ -24,7 +24,7 @@ from collections.abc import Iterator
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from docshift.llm.blocks import TextBlock, text_blocks
@@ -79,6 +79,57 @@ def _count_anchors(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch
     yield pa.RecordBatch.from_arrays([rows, lists, pa.array([size, *[0] * (len(rows) - 1)])], names=["row", "counts", "size"])
 
 
+def _pack_runs(anchors: np.ndarray, runs: np.ndarray, ids: np.ndarray, parts: int) -> pa.RecordBatch:
+    """One row for each part that the runs' anchors fall into.
+
+    An anchor keeps 32 bits beside its part.  Where two fall together, more bytes are
+    compared later; the runs' own hashes stay whole.
+    """
+    part = (anchors % np.uint64(parts)).astype(np.int32)
+    order = np.argsort(part, kind="stable")
+    numbers, first = np.unique(part[order], return_index=True)
+    stops = np.append(first, len(order))
+    columns = [
+        pa.Array.from_buffers(pa.large_binary(), len(numbers), [None, pa.py_buffer(stops * x.itemsize), pa.py_buffer(x[order])])
+        for x in ((anchors // np.uint64(parts)).astype(np.uint32), runs, ids)
+    ]
+    return pa.RecordBatch.from_arrays([pa.array(numbers), *(c.cast(pa.binary()) for c in columns)], names=["part", "anchors", "runs", "ids"])
+
+
+def _unpack_runs(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    for batch in batches:
+        for packed in zip(*(batch.column(c) for c in ("anchors", "runs", "ids")), strict=True):
+            columns = [np.frombuffer(x.as_buffer(), dtype) for x, dtype in zip(packed, (np.int32, np.int64, np.int64), strict=True)]
+            yield pa.RecordBatch.from_arrays([pa.array(x) for x in columns], names=["anchor", "run", "__id"])
+
+
+def _shared_runs(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    """Runs that an earlier document has whole (``copied``), and the first of each kind where
+    documents share an anchor but not the run.
+
+    Rows come sorted by anchor, run and id.  Of an anchor that goes on in the next batch
+    only the undecided rows are held, and those that tell what it has had so far.
+    """
+    held, sent = [np.zeros(0, t) for t in (np.int32, np.int64, np.int64)], np.zeros(0, dtype=bool)
+    for batch in batches:
+        if not len(batch):
+            continue
+        anchor, run, ids = (np.concatenate([x, y.to_numpy()]) for x, y in zip(held, batch.columns, strict=True))
+        sent = np.concatenate([sent, np.zeros(len(batch), dtype=bool)])
+        new = np.concatenate([[True], anchor[1:] != anchor[:-1]])
+        groups, heads = np.flatnonzero(new), np.flatnonzero(new | np.concatenate([[True], run[1:] != run[:-1]]))
+        copied = ids > np.repeat(ids[heads], np.diff(np.append(heads, len(ids))))
+        last = np.append(groups[1:], len(ids)) - 1
+        mixed = (run[groups] != run[last]) & (np.minimum.reduceat(ids, groups) < np.maximum.reduceat(ids, groups))
+        wanted = ~sent & (copied | np.repeat(mixed, last - groups + 1))
+        yield pa.RecordBatch.from_arrays([pa.array(x[wanted]) for x in (run, ids, copied)], names=["run", "__id", "copied"])
+        sent |= wanted
+        start = groups[-1]
+        telling = [start, start + ids[start:].argmin(), start + ids[start:].argmax(), heads[-1]]
+        keep = np.unique(np.concatenate([telling, start + np.flatnonzero(~sent[start:])]))
+        held, sent = [x[keep] for x in (anchor, run, ids)], sent[keep]
+
+
 def _earlier_copies(table: pa.Table) -> pa.Table:
     """Runs of windows that a document with a smaller id also has."""
     known = table.filter(pc.is_null(table["bytes"]))
@@ -125,17 +176,18 @@ def find_repeats(docs: DataFrame, doc_id: str = "doc_id", text: str = "text") ->
     common = counts > max(COMMON_LEAST, COMMON_TIMES * counts.mean())
     cells = max(1, -(-size // BYTES_IN_CELL))
 
+    parts = int(docs.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+
     def anchors(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
-            ids = batch.column(0).to_numpy()
+            ids, all_runs = batch.column(0).to_numpy(), []
             for block in text_blocks(batch.column(1)):
                 found, starts, counts = _anchored_runs(block, common)
                 runs, owner = block.hashes(starts, starts + counts + PASSAGE - 1), block.text_of(starts)
-                once = np.unique(runs + owner.astype(np.uint64) * _SALT, return_index=True)[1]
-                yield pa.RecordBatch.from_arrays(
-                    [pa.array(x[once].view(np.int64)) for x in (found, runs)] + [pa.array(ids[owner[once] + block.first])],
-                    names=["anchor", "run", "__id"],
-                )
+                once = np.sort(np.unique(runs + owner.astype(np.uint64) * _SALT, return_index=True)[1])
+                all_runs.append((found[once], runs[once], ids[owner[once] + block.first]))
+            if all_runs:
+                yield _pack_runs(*map(np.concatenate, zip(*all_runs, strict=True)), parts)
 
     def passages(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
@@ -164,16 +216,10 @@ def find_repeats(docs: DataFrame, doc_id: str = "doc_id", text: str = "text") ->
 
     # Both joins take the same rows dealt out by id, so Spark shuffles the texts once.
     keyed = docs.withColumns({"__id": F.coalesce(F.col(doc_id).cast("long"), F.lit(_LAST)), "__variant": F.xxhash64(text)})
-    runs = keyed.select("__id", text).mapInArrow(anchors, "anchor long, run long, __id long")
-    runs = runs.repartition("anchor").sortWithinPartitions("anchor", "run", "__id")
-    anchor, run = Window.partitionBy("anchor"), Window.partitionBy("anchor", "run")
-    runs = runs.withColumns(
-        {
-            "copied": F.min("__id").over(run) < F.col("__id"),
-            "open": (F.min("run").over(anchor) < F.max("run").over(anchor)) & (F.min("__id").over(anchor) < F.max("__id").over(anchor)),
-        }
-    )
-    shared = runs.where("copied or open").groupBy("__id").agg(
+    runs = keyed.select("__id", text).mapInArrow(anchors, "part int, anchors binary, runs binary, ids binary")
+    runs = runs.repartitionById(parts, "part").mapInArrow(_unpack_runs, "anchor int, run long, __id long")
+    runs = runs.sortWithinPartitions("anchor", "run", "__id").mapInArrow(_shared_runs, "run long, __id long, copied boolean")
+    shared = runs.groupBy("__id").agg(
         F.collect_list(F.when(F.col("copied"), F.col("run"))).alias("__copied"),
         F.collect_list(F.when(~F.col("copied"), F.col("run"))).alias("__open"),
     )
