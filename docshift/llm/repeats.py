@@ -198,17 +198,21 @@ def find_repeats(docs: DataFrame, doc_id: str = "doc_id", text: str = "text") ->
                 owner = block.text_of(starts)
                 runs = block.hashes(starts, starts + counts + PASSAGE - 1) + owner.astype(np.uint64) * _SALT
                 copied, open_ = (np.isin(runs, _salted(some.slice(block.first, len(block)))) for some in lists)
-                # Runs without an earlier copy go with their bytes, the others as mere spans.
-                sent, at = copied | open_, starts - block.offsets[owner]
-                lengths = np.where(open_ & ~copied, counts + PASSAGE - 1, 0)[sent]
+                # Copied runs that touch go as one span, the others with their bytes.
+                ends, whole, open_ = starts + counts + PASSAGE - 1, np.flatnonzero(copied), np.flatnonzero(open_ & ~copied)
+                apart = (starts[whole][1:] > ends[whole][:-1]) | (owner[whole][1:] != owner[whole][:-1])
+                sent = np.concatenate([whole[:1], whole[1:][apart], open_])
+                ends = ends[np.concatenate([whole[:-1][apart], whole[-1:], open_])]
+                lengths = np.where(copied[sent], 0, ends - starts[sent])
                 stops = np.concatenate([[0], np.cumsum(lengths)]).astype(np.int32)
                 data = pa.py_buffer(block.data[ragged(starts[sent], lengths)].tobytes())
                 none = pa.py_buffer(np.packbits(lengths > 0, bitorder="little").tobytes())
+                begin = block.offsets[owner[sent]]
                 yield pa.RecordBatch.from_arrays(
                     [
                         pa.array((found[sent] % np.uint64(cells)).astype(np.int32)),
                         pa.array(ids[owner[sent] + block.first]), pa.array(variants[owner[sent] + block.first]),
-                        pa.array(at[sent]), pa.array((at + counts + PASSAGE - 1)[sent]),
+                        pa.array(starts[sent] - begin), pa.array(ends - begin),
                         pa.Array.from_buffers(pa.binary(), len(lengths), [none, pa.py_buffer(stops), data]),
                     ],
                     names=["cell", "id", "variant", "start", "end", "bytes"],
