@@ -133,6 +133,39 @@ def decide_snapshots(
     )
 
 
+def collections_per_query(log: DataFrame, decisions: DataFrame, snapshots: DataFrame,
+                          names: Mapping[str, str] = M.LOG_NAMES) -> DataFrame:
+    """How many collections the logged queries read, per set of tables.
+
+    An embedded table is read with its parent.  ``display_collections`` also leaves out
+    parents whose display fields are copied into another table of the set.  The decisions
+    have one row for each foreign key, so they are read first and become constants.
+    """
+    of_table = {table: name for name, table in names.items()}
+    host = {of_table[r.child_table]: of_table[r.parent_table] for r in decisions.where("strategy = 'embed'").collect()}
+    roots = {name: name for name in names}
+    for _ in names:
+        roots = {name: host.get(root, root) for name, root in roots.items()}
+    copied_into: dict[str, list[str]] = {}
+    for r in snapshots.where("snapshot").collect():
+        copied_into.setdefault(of_table[r.parent_table], []).append(of_table[r.child_table])
+
+    def collections(tables: Column) -> Column:
+        root = F.create_map(*[F.lit(x) for pair in roots.items() for x in pair])
+        return F.size(F.array_distinct(F.transform(tables, lambda t: F.coalesce(F.try_element_at(root, t), t))))
+
+    used = F.col("names")
+    needed = used
+    for parent, children in copied_into.items():
+        served = F.arrays_overlap(used, F.array(*[F.lit(c) for c in children]))
+        needed = F.when(served, F.array_remove(needed, parent)).otherwise(needed)
+    sets = log.select(F.array_sort(F.array_distinct(F.array_compact(F.coalesce("tables", F.array().cast("array<string>"))))).alias("names"))
+    return sets.groupBy("names").agg(F.count(F.lit(1)).alias("queries")).select(
+        F.array_join("names", ",").alias("table_set"), "queries",
+        collections(used).alias("collections"), collections(needed).alias("display_collections"),
+    )
+
+
 def table_hits(log: DataFrame, names: Mapping[str, str] = M.LOG_NAMES) -> DataFrame:
     """(table_name, hits, write_hits) per shop table named in the log."""
     mapping = F.create_map(*chain.from_iterable((F.lit(n), F.lit(t)) for n, t in names.items()))

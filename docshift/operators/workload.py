@@ -116,6 +116,33 @@ def hot_queries(log: DataFrame, k: int = 5, weight: str | None = None) -> DataFr
     return top.select(rank.cast("int").alias("rank"), "statement", "query_count")
 
 
+def workload_cost(log: DataFrame, stats: DataFrame) -> DataFrame:
+    """What each statement costs in measured time and result size.
+
+    ``stats`` may repeat a measurement.  The 95th percentile is exact: latencies are
+    counted by value first, so the window sees each value of a statement once.
+    """
+    measured = log.select("query_id", "statement").join(stats.dropDuplicates(["query_id"]), "query_id", "left")
+    by_latency = measured.groupBy("statement", "latency_us").agg(
+        F.count(F.lit(1)).alias("executions"), F.count("latency_us").alias("measured"), F.sum("result_bytes").alias("result_bytes")
+    )
+    statement = Window.partitionBy("statement")
+    reached = F.sum("measured").over(statement.orderBy(F.asc_nulls_last("latency_us")))
+    enough = reached * 100 >= F.sum("measured").over(statement) * 95
+    none = F.lit(0).cast("long")
+    costs = by_latency.withColumn("enough", enough).groupBy("statement").agg(
+        F.sum("executions").alias("executions"),
+        F.sum("measured").alias("measured"),
+        F.coalesce(F.sum(F.col("latency_us") * F.col("measured")), none).alias("total_latency_us"),
+        F.min(F.when(F.col("enough"), F.col("latency_us"))).alias("p95_latency_us"),
+        F.coalesce(F.sum("result_bytes"), none).alias("result_bytes"),
+    )
+    share = F.when(F.col("all_us") != 0, F.col("total_latency_us") / F.col("all_us"))
+    return with_single_row(costs, costs.agg(F.sum("total_latency_us").alias("all_us"))).select(
+        "statement", "executions", "measured", "total_latency_us", share.alias("time_share"), "p95_latency_us", "result_bytes"
+    )
+
+
 # The four document access patterns: id, name.
 ACCESS_PATTERNS = (
     (1, "user_with_orders"),

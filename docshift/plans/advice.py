@@ -11,6 +11,7 @@ from docshift.operators import cost as C
 from docshift.operators import design as A
 from docshift.operators import profile as P
 from docshift.operators import workload as W
+from docshift.session import scratch_dir
 from docshift.sources.catalog import read_catalog, read_table
 
 
@@ -48,6 +49,12 @@ def decide_snapshots(spark: SparkSession, tables_dir: str) -> DataFrame:
     return A.decide_snapshots(_decisions(tables), W.join_pairs(_log(spark, tables_dir)))
 
 
+def collections_per_query(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Collections that each kind of logged query reads under the advised design."""
+    log, decisions = _log(spark, tables_dir), _decisions(_shop(spark, tables_dir))
+    return A.collections_per_query(log, decisions, A.decide_snapshots(decisions, W.join_pairs(log)))
+
+
 def classify_tables(spark: SparkSession, tables_dir: str) -> DataFrame:
     tables = _shop(spark, tables_dir)
     return A.classify_tables(tables, _log(spark, tables_dir), _decisions(tables))
@@ -77,7 +84,7 @@ def compare_providers(spark: SparkSession, tables_dir: str) -> DataFrame:
 def migration_advisor(spark: SparkSession, tables_dir: str) -> DataFrame:
     """The whole advisory run as one row: profile the tables, analyse the log, decide
     embedding and snapshots, and price the result.  Every value is the one its own
-    job returns; each single-row part is attached as a scalar subquery."""
+    job returns.  The snapshot decision of each edge is written to the shared scratch folder."""
     tables = _shop(spark, tables_dir)
     log = _log(spark, tables_dir)
     recommendation = A.recommend_store_model(log).select("model", "confidence", "wide_column_flag")
@@ -92,14 +99,13 @@ def migration_advisor(spark: SparkSession, tables_dir: str) -> DataFrame:
         F.col("total_cost").alias("monthly_cost"), "baseline_cost", "savings", "savings_pct"
     )
     decisions = _decisions(tables)
-    snapshots = A.decide_snapshots(decisions, W.join_pairs(log))
+    A.decide_snapshots(decisions, W.join_pairs(log)).coalesce(1).write.parquet(scratch_dir(spark, "snapshot-decisions"))
     edges = decisions.agg(
         F.sum(F.when(F.col("strategy") == "embed", 1).otherwise(0)).cast("long").alias("embedded_edges"),
         F.sum(F.when(F.col("strategy") == "reference", 1).otherwise(0)).cast("long").alias("referenced_edges"),
     )
-    snapshot_count = snapshots.agg(F.sum(F.when(F.col("snapshot"), 1).otherwise(0)).alias("_snapshots"))
     summary = recommendation
-    for part in (mix, ratio, storage, costs, edges, snapshot_count):
+    for part in (mix, ratio, storage, costs, edges):
         summary = with_single_row(summary, part)
     return (
         summary.select(

@@ -2,8 +2,6 @@
 
 from __future__ import annotations
 
-from functools import reduce
-
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -26,7 +24,8 @@ def export_collections(
     reconcile embedded counts with the sources and write each collection as JSON Lines
     under ``target/<collection>`` (replacing earlier output).
 
-    The lost source rows of the reconciliation are written to ``target/_lost_rows``.
+    The reconciled counts are written to ``target/_counts`` and the lost source rows to
+    ``target/_lost_rows``.
     Returns one row per collection: lines written and validator violations.
     """
     user_docs = D.user_documents(users, orders, lines, products)
@@ -37,7 +36,8 @@ def export_collections(
         "events": D.event_documents(events),
         "order_items_analytics": D.flatten_order_items(user_docs),
     }
-    _summary, lost = C.reconcile_counts(users, orders, lines, user_docs)
+    summary, lost = C.reconcile_counts(users, orders, lines, user_docs)
+    summary.write.mode("overwrite").parquet(f"{target}/_counts")
     lost.write.mode("overwrite").parquet(f"{target}/_lost_rows")
 
     written = {}
@@ -59,7 +59,3 @@ def export_collections(
         "documents",
         F.coalesce("violations", F.lit(0)).cast("long").alias("violations"),
     )
-
-
-def _union(frames: list[DataFrame]) -> DataFrame:
-    return reduce(DataFrame.unionByName, frames)

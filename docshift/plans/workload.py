@@ -37,6 +37,11 @@ def access_patterns(spark: SparkSession, tables_dir: str) -> DataFrame:
     return W.access_patterns(_log(spark, tables_dir))
 
 
+def workload_cost(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Measured time and result size of each kind of logged statement."""
+    return W.workload_cost(_log(spark, tables_dir), read_table(spark, tables_dir, "query_stats"))
+
+
 # Reference SQL over the log, for checking the jobs above.
 TABLE_ACCESS_SQL = """
 WITH h AS (SELECT t AS table_name, count(*) AS hits FROM (SELECT unnest(tables) AS t FROM query_log) GROUP BY t)
@@ -74,3 +79,18 @@ SELECT CAST(row_number() OVER (ORDER BY count(*) DESC, statement) AS INTEGER) AS
        CAST(count(*) AS BIGINT) AS query_count
 FROM query_log GROUP BY statement ORDER BY rank LIMIT 5
 """
+
+WORKLOAD_COST_SQL = """
+WITH m AS (SELECT l.statement, s.latency_us, s.result_bytes,
+                  row_number() OVER (PARTITION BY statement ORDER BY latency_us NULLS LAST) AS place,
+                  count(latency_us) OVER (PARTITION BY statement) AS known
+           FROM query_log l LEFT JOIN (SELECT DISTINCT * FROM query_stats) s ON l.query_id = s.query_id),
+c AS (SELECT statement, count(*) AS executions, count(latency_us) AS measured,
+             CAST(coalesce(sum(latency_us), 0) AS BIGINT) AS total_latency_us,
+             min(latency_us) FILTER (WHERE place * 100 >= known * 95) AS p95_latency_us,
+             CAST(coalesce(sum(result_bytes), 0) AS BIGINT) AS result_bytes
+      FROM m GROUP BY statement)
+SELECT statement, executions, measured, total_latency_us,
+       CAST(total_latency_us AS DOUBLE) / nullif((SELECT sum(total_latency_us) FROM c), 0) AS time_share, p95_latency_us, result_bytes
+FROM c
+"""

@@ -5,10 +5,14 @@ from __future__ import annotations
 
 import pytest
 
-from docshift.plans import advice, documents, marketplace, profiling, shop, workload
+from docshift.plans import advice, customers, documents, marketplace, profiling, shop, workload
 from tests.conftest import assert_same_rows, duckdb_views
 
 CASES = {
+    "workload_cost": (workload.workload_cost, workload.WORKLOAD_COST_SQL),
+    "merge_duplicate_accounts": (customers.merge_duplicate_accounts, customers.MERGE_DUPLICATE_ACCOUNTS_SQL),
+    "load_valid_customers": (customers.load_valid_customers, customers.LOAD_VALID_CUSTOMERS_SQL),
+    "snapshot_staleness": (customers.snapshot_staleness, customers.SNAPSHOT_STALENESS_SQL),
     "table_access": (workload.table_access, workload.TABLE_ACCESS_SQL),
     "join_pairs": (workload.join_pairs, workload.JOIN_PAIRS_SQL),
     "join_ratio": (workload.join_ratio, workload.JOIN_RATIO_SQL),
