@@ -2,7 +2,9 @@
 
 from __future__ import annotations
 
+from collections import defaultdict
 from collections.abc import Callable, Hashable, Iterator
+from itertools import islice
 
 import numpy as np
 
@@ -38,18 +40,24 @@ class WordIds:
         self._forget()
 
     def _forget(self) -> None:
-        self.known: dict[Hashable, int] = {}
+        # A word not met before gets the next number as it is looked up.
+        self.known: defaultdict[Hashable, int] = defaultdict()
+        self.known.default_factory = self.known.__len__
         self.starts = self.lengths = np.zeros(0, np.int64)
         self.ids = np.zeros(0, np.int32)
 
     def __call__(self, words: list[Hashable]) -> tuple[np.ndarray, np.ndarray]:
         if len(self.known) > self.most:
             self._forget()
-        if new := list(set(words).difference(self.known)):
-            ids, counts = self.learn(new)
-            self.known.update(zip(new, range(len(self.known), len(self.known) + len(new)), strict=True))
+        before = len(self.known)
+        used = np.fromiter(map(self.known.__getitem__, words), dtype=np.int64, count=len(words))
+        if new := list(islice(reversed(self.known), len(self.known) - before))[::-1]:
+            try:
+                ids, counts = self.learn(new)
+            except BaseException:
+                self._forget()
+                raise
             self.starts = np.concatenate([self.starts, len(self.ids) + np.cumsum(counts) - counts])
             self.lengths = np.concatenate([self.lengths, counts])
             self.ids = np.concatenate([self.ids, ids])
-        used = np.fromiter(map(self.known.__getitem__, words), dtype=np.int64, count=len(words))
         return self.ids[ragged(self.starts[used], self.lengths[used])], self.lengths[used]
