@@ -92,7 +92,8 @@ def text_counts(docs: DataFrame, text: str = "text") -> DataFrame:
         for column in texts:
             yield pa.StructArray.from_arrays([pa.array(c, pa.int64()) for c in _measure(column)], names)
 
-    return docs.withColumn("counts", counts(F.col(text)))
+    # Otherwise a filter on the counts moves below them and measures every text a second time.
+    return docs.withColumn("counts", counts.asNondeterministic()(F.col(text)))
 
 
 def base_failed(counts: Column) -> Column:
