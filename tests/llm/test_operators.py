@@ -104,6 +104,11 @@ def test_quality_counts_and_limits(docs, nothing):
     assert quality.judge_quality(nothing).count() == 0
 
 
+def test_filtering_by_quality_measures_each_text_once(docs):
+    plan = quality.judge_quality(docs).where("kept")._jdf.queryExecution().executedPlan().toString()
+    assert plan.count("ArrowEvalPython") == 1
+
+
 def test_near_duplicates_equal_all_pairs(docs, rows, nothing):
     sets = []
     for _, text, *_ in rows:
