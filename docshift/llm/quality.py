@@ -17,7 +17,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from docshift.llm.blocks import SPACE, repeated, text_blocks, windows
-from docshift.session import scratch_dir
+from docshift.session import materialize, scratch_dir
 
 #: Words in a window, for finding passages that a text repeats.
 REPEAT_WORDS = 8
@@ -134,8 +134,9 @@ def adaptive_limits(measured: DataFrame, lang: str = "lang", source: str = "sour
     usable = measured.where(~base_failed(counts)).select(
         F.col(lang).alias("lang"), F.col(source).alias("source"), *(c.alias(n) for n, c in _measures(counts).items())
     )
-    groups = usable.groupBy("lang", "source").agg(
-        F.count(F.lit(1)).alias("n"), *(F.kll_sketch_agg_double(n).alias(n) for n in MEASURES)
+    # Saved, as three steps read the sketches: the texts are measured for them once.
+    groups = materialize(
+        usable.groupBy("lang", "source").agg(F.count(F.lit(1)).alias("n"), *(F.kll_sketch_agg_double(n).alias(n) for n in MEASURES))
     )
     groups = groups.select("lang", "source", F.col("n").alias("n_source"), F.struct(*MEASURES).alias("by_source"))
     sketches = groups.select("lang", "n_source", *(F.col(f"by_source.{n}").alias(n) for n in MEASURES))
