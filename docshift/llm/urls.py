@@ -4,6 +4,9 @@ URLs that the rules accept or reject train two variable-order Markov models of
 characters.  A URL without a rule is accepted when its log-likelihood under the first
 exceeds that under the second, per character, by more than a threshold that is
 calibrated on rule-covered URLs kept from training.
+
+The models keep every string that they counted, so they grow with the URLs.  They stay on
+the cluster: URLs are scored in blocks, and each block is sent the counts of its strings.
 """
 
 from __future__ import annotations
@@ -15,14 +18,11 @@ import pyarrow as pa
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from docshift.llm.blocks import text_blocks
+from docshift.llm.blocks import BLOCK_BYTES, text_blocks
 from docshift.session import materialize
 
 #: Characters before a character that its probability may depend on.
 ORDER = 5
-#: A string counts as a context when it makes up at least this share of all strings of
-#: its length; so a model never has more than 1 / SHARE strings of any length.
-SHARE = 1 / (1 << 15)
 #: Weight of the shorter context's estimate, in characters.
 SMOOTHING = 4.0
 #: Width of the bins in which scores are counted for calibration, and their reach.
@@ -76,14 +76,23 @@ def _count_strings(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch
             yield pa.RecordBatch.from_arrays([pa.array(unique), pa.array(good), pa.array(bad)], names=["code", "good", "bad"])
 
 
+def _list_strings(urls: pa.Table) -> pa.Table:
+    """The distinct strings of the URLs of a block."""
+    codes = []
+    for block in text_blocks(urls["url"].combine_chunks()):
+        strings = (_strings(block.data, block.offsets, length) for length in range(1, ORDER + 2))
+        codes.append(np.unique(np.concatenate([code[whole] for code, whole in strings])))
+    unique = np.unique(np.concatenate(codes))
+    return pa.table({"block": np.full(len(unique), urls["block"][0].as_py()), "code": unique})
+
+
 class UrlModel:
-    """Counts of strings in accepted and rejected URLs."""
+    """Counts of strings in accepted and rejected URLs, and of all characters of either."""
 
-    def __init__(self, codes: np.ndarray, counts: np.ndarray):
+    def __init__(self, codes: np.ndarray, counts: np.ndarray, totals: np.ndarray):
         order = np.argsort(codes)
         self.codes, self.counts = codes[order], counts[order].astype(np.float64)
-        short = self.codes >> 8 == 1
-        self.totals = np.maximum(self.counts[short].sum(axis=0), 1.0)
+        self.totals = np.maximum(totals, 1.0)
 
     def _count(self, codes: np.ndarray, known: np.ndarray) -> np.ndarray:
         out = np.zeros((len(codes), 2))
@@ -111,28 +120,33 @@ class UrlModel:
         return (ratio[offsets[1:]] - ratio[offsets[:-1]]) / np.maximum(sizes, 1)
 
 
-def fit(urls: DataFrame) -> UrlModel:
-    """Train on ``urls`` (url, accepted): the strings of all of them are counted on the
-    cluster, those frequent enough to be contexts are collected."""
-    counts = materialize(
+def fit(urls: DataFrame) -> DataFrame:
+    """Train on ``urls`` (url, accepted): how often each string occurs in accepted and in
+    rejected ones."""
+    return materialize(
         urls.select("url", "accepted").mapInArrow(_count_strings, "code long, good long, bad long")
         .groupBy("code").agg(F.sum("good").alias("good"), F.sum("bad").alias("bad"))
     )
-    total = counts.where(F.shiftright("code", 8) == 1).agg(F.sum(F.col("good") + F.col("bad"))).first()[0] or 0
-    rows = counts.where(F.col("good") + F.col("bad") >= max(2.0, total * SHARE)).toPandas()
-    return UrlModel(rows["code"].to_numpy(np.int64), rows[["good", "bad"]].to_numpy())
 
 
-def url_score(url: Column, model: UrlModel) -> Column:
-    """How much likelier, per character, the URL is among accepted than rejected ones."""
+def score_urls(urls: DataFrame, counts: DataFrame) -> DataFrame:
+    """Each distinct ``url`` with its ``score``: how much likelier, per character, it is
+    among accepted than rejected ones.  Null and empty URLs are left out."""
+    single = F.shiftright("code", 8) == 1
+    totals = np.array(counts.where(single).agg(F.sum("good"), F.sum("bad")).first(), dtype=np.float64)
+    totals = np.nan_to_num(totals)
 
-    @F.arrow_udf("double")
-    def score(urls: Iterator[pa.Array]) -> Iterator[pa.Array]:
-        for column in urls:
-            parts = [model.score(block.data, block.offsets) for block in text_blocks(column)]
-            yield pa.array(np.concatenate([np.zeros(0), *parts]))
+    def score(urls: pa.Table, found: pa.Table) -> pa.Table:
+        model = UrlModel(found["code"].to_numpy(), np.stack([found["good"].to_numpy(), found["bad"].to_numpy()], axis=1), totals)
+        column = urls["url"].combine_chunks()
+        return pa.table({"url": column, "score": np.concatenate([model.score(b.data, b.offsets) for b in text_blocks(column)])})
 
-    return score(url)
+    urls = materialize(urls.select("url").where("url != ''").distinct())
+    size = urls.agg(F.sum(F.octet_length("url").cast("long"))).first()[0] or 0
+    # The number of blocks follows the URLs, not how they are dealt over partitions.
+    blocks = urls.withColumn("block", F.pmod(F.xxhash64("url"), F.lit(size // BLOCK_BYTES + 1))).groupBy("block")
+    found = blocks.applyInArrow(_list_strings, "block long, code long").join(counts, "code")
+    return materialize(blocks.cogroup(found.groupBy("block")).applyInArrow(score, "url string, score double"))
 
 
 def calibrate(scored: DataFrame) -> float:
@@ -164,7 +178,9 @@ def judge_urls(pages: DataFrame, rules: dict[str, str], url: str = "url") -> Dat
     whole = F.concat("host", "path")
     covered = parted.where("rule is not null").select(whole.alias("url"), (verdicts[F.col("rule")] == "allow").alias("accepted"))
     kept_apart = F.crc32(F.col("url").cast("binary")) % 4 == 0
-    model = fit(covered.where(~kept_apart))
-    threshold = calibrate(covered.where(kept_apart).withColumn("score", url_score(F.col("url"), model)))
+    scores = score_urls(parted.select(whole.alias("url")), fit(covered.where(~kept_apart)))
+    threshold = calibrate(covered.where(kept_apart).join(scores, "url"))
     judged = F.when(F.col("score") >= threshold, "allow").otherwise("block")
-    return parted.withColumn("score", url_score(whole, model)).withColumn("verdict", F.coalesce(verdicts[F.col("rule")], judged))
+    scores = scores.select(F.col("url").alias("_scored"), F.col("score").alias("_score"))
+    scored = parted.join(scores, whole == F.col("_scored"), "left").withColumn("score", F.coalesce("_score", F.lit(0.0)))
+    return scored.drop("_scored", "_score").withColumn("verdict", F.coalesce(verdicts[F.col("rule")], judged))

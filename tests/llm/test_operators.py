@@ -175,6 +175,16 @@ def test_url_rules_and_model(spark):
     assert urls.judge_urls(spark.createDataFrame([], "page_id long, url string"), rules).count() == 0
 
 
+def test_url_model_keeps_rare_strings_of_many_urls(spark):
+    # Made-up URLs: "qzx" stands in 8 of 6008, far less than one character in 32768.
+    rows = [f"http://s{i}.{end}/{'common/' * 12}" for i in range(3000) for end in ("org", "com")]
+    rows += [f"http://s{i}.org/qzx" for i in range(8)] + ["http://new.net/qzx", "http://new.net/kwv"]
+    pages = spark.createDataFrame([(url,) for url in rows], "url string")
+    judged = urls.judge_urls(pages, {"org/": "allow", "com/": "block"})
+    scores = {r.url: r.score for r in judged.where("rule is null").collect()}
+    assert scores["http://new.net/qzx"] > scores["http://new.net/kwv"] + 0.02
+
+
 def test_neighbours_are_found(spark):
     rng = np.random.default_rng(5)
     points = rng.standard_normal((600, 16)).astype(np.float32)
