@@ -4,10 +4,15 @@ A multinomial logistic regression on hashed words and word pairs names the licen
 of a paragraph, or none.  It is trained on variations of known notices against ordinary
 paragraphs of the corpus.  A prediction counts only when a notice of that family agrees:
 most of the notice's word pairs must occur in the paragraph.
+
+Each line is taken as a paragraph.  A notice may also be wrapped over several lines or stand
+amid other text, so wherever the word pairs of a notice gather in a text, line breaks aside,
+that run of words is classified too.
 """
 
 from __future__ import annotations
 
+from collections import Counter
 from collections.abc import Iterator
 from dataclasses import dataclass
 
@@ -53,6 +58,16 @@ TRAINING_TEXTS, TRAINING_PARAGRAPHS = 1_000, 2_000
 VARIATIONS = 150
 #: Share of a notice's word pairs that confirms a prediction.
 AGREEMENT = 0.7
+#: Words that may stand between two pairs of a notice at the edge of its run.
+GAP = 8
+
+
+def _pair_up(words: np.ndarray, group: np.ndarray) -> np.ndarray:
+    """Hash of each word and the one before it in its group; the first word stands alone."""
+    pairs = words.copy()
+    same = np.flatnonzero(group[1:] == group[:-1]) + 1
+    pairs[same] = mix(words[same] + words[same - 1] * np.uint64(3))
+    return pairs
 
 
 def _pairs(block: TextBlock) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
@@ -67,10 +82,7 @@ def _pairs(block: TextBlock) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
     new_line = np.zeros(len(block.data) + 1, dtype=np.int64)
     new_line[1:] = np.cumsum(block.data == 10)
     line = new_line[starts] + block.text_of(starts)
-    pairs = words.copy()
-    same = np.flatnonzero(line[1:] == line[:-1]) + 1
-    pairs[same] = mix(words[same] + words[same - 1] * np.uint64(3))
-    return words, pairs, line
+    return words, _pair_up(words, line), line
 
 
 @dataclass
@@ -97,6 +109,53 @@ def _notice_pairs() -> list[tuple[int, np.ndarray]]:
     return out
 
 
+def _gathered(items: np.ndarray, spots: np.ndarray, need: int) -> Iterator[tuple[int, int]]:
+    """First and last index of the shortest runs of ``items`` with ``need`` different ones,
+    widened by the missing ones next to them; no two runs overlap."""
+    seen: Counter[int] = Counter()
+    runs, left = [], 0
+    for right, item in enumerate(items):
+        seen[item] += 1
+        while len(seen) >= need:
+            seen[items[left]] -= 1
+            if not seen[items[left]]:
+                del seen[items[left]]
+                runs.append((spots[right] - spots[left], left, right))
+            left += 1
+    free = np.ones(len(items), dtype=bool)
+    for _, left, right in sorted(runs):
+        if free[left : right + 1].all():
+            own = set(items[left : right + 1])
+            while right + 1 < len(items) and free[right + 1] and items[right + 1] not in own and spots[right + 1] - spots[right] <= GAP:
+                right += 1
+                own.add(items[right])
+            while left and free[left - 1] and items[left - 1] not in own and spots[left] - spots[left - 1] <= GAP:
+                left -= 1
+                own.add(items[left])
+            free[left : right + 1] = False
+            yield left, right
+
+
+def _notice_runs(words: np.ndarray, joined: np.ndarray, text: np.ndarray, notices: list[tuple[int, np.ndarray]]) -> list[tuple[int, int, int]]:
+    """Runs of words (first, end) in which a notice's pairs gather, and the notice's family."""
+    known = np.unique(np.concatenate([pairs for _, pairs in notices]))
+    hits = []
+    for hashes, before in ((words, 0), (joined, 1)):
+        place = np.minimum(np.searchsorted(known, hashes), len(known) - 1)
+        spots = np.flatnonzero((known[place] == hashes) & ((before == 0) | (words != hashes)))
+        hits.append(np.stack([spots, spots - before, place[spots]]))
+    spots, begins, items = (hits := np.concatenate(hits, axis=1))[:, np.argsort(hits[0], kind="stable")]
+    runs = []
+    for family, pairs in notices:
+        own = np.flatnonzero(np.isin(known, pairs)[items])
+        need = int(np.ceil(AGREEMENT * len(pairs)))
+        kinds = np.unique(text[spots[own]] * len(known) + items[own]) // len(known)
+        for i in np.flatnonzero(np.bincount(kinds) >= need):
+            mine = own[slice(*np.searchsorted(text[spots[own]], [i, i + 1]))]
+            runs += [(int(begins[mine[a]]), int(spots[mine[b]]) + 1, family) for a, b in _gathered(items[mine], spots[mine], need)]
+    return sorted(runs)
+
+
 def _vary(notice: str, filler: list[str], rng: np.random.Generator) -> str:
     """The notice with a few words lost and some ordinary words around it."""
     words = [w for w in notice.split() if rng.random() > 0.05]
@@ -154,7 +213,7 @@ def fit(docs: DataFrame, text: str = "text", seed: int = 11) -> LicenseModel:
 
 
 def find_licenses(text: Column, model: LicenseModel) -> Column:
-    """The license notices of a text: line (from 1), family and probability.
+    """The license notices of a text: line (from 1) where it begins, family and probability.
 
     Empty for a text without any, and for null.
     """
@@ -173,14 +232,26 @@ def find_licenses(text: Column, model: LicenseModel) -> Column:
                     best = chance[:, :-1].argmax(axis=1)
                     ends = np.append(starts[1:], len(words))
                     breaks = np.concatenate([[0], np.cumsum(block.data == 10)])[block.offsets[:-1]]
-                    owner = np.searchsorted(breaks + np.arange(len(block)), line[starts], side="right") - 1
+                    text_of = np.searchsorted(breaks + np.arange(len(block)), line, side="right") - 1
+                    passages = []
                     for i in np.flatnonzero(chance[np.arange(len(best)), best] >= model.certain):
                         own = pairs[starts[i] : ends[i]]
                         if any(f == best[i] and np.isin(p, own).mean() >= AGREEMENT for f, p in notices):
-                            number = int(line[starts[i]] - breaks[owner[i]] - owner[i]) + 1
-                            rows[owner[i]].append(
-                                {"line": number, "family": FAMILIES[best[i]], "probability": float(chance[i, best[i]])}
-                            )
+                            passages.append((starts[i], ends[i], best[i], chance[i, best[i]]))
+                    joined = _pair_up(words, text_of)
+                    settled = np.zeros((len(FAMILIES), len(words)), dtype=bool)
+                    for first, end, family, _ in passages:
+                        settled[family, first:end] = True
+                    for first, end, family in _notice_runs(words, joined, text_of, notices):
+                        own = np.concatenate([words[first : first + 1], joined[first + 1 : end]])
+                        sure = model.probabilities(words[first:end], own, np.array([0]))[0, :-1]
+                        if not settled[family, first:end].any() and sure.argmax() == family and sure[family] >= model.certain:
+                            settled[family, first:end] = True
+                            passages.append((first, end, family, sure[family]))
+                    for first, _, family, sure in sorted(passages):
+                        owner = text_of[first]
+                        number = int(line[first] - breaks[owner] - owner) + 1
+                        rows[owner].append({"line": number, "family": FAMILIES[family], "probability": float(sure)})
                 found += rows
             yield pa.array(found, pa.list_(pa.struct([("line", pa.int32()), ("family", pa.string()), ("probability", pa.float64())])))
 

@@ -205,8 +205,13 @@ def test_neighbours_are_found(spark):
     assert vectors.nearest_neighbours(df.where("false"), df, 5).count() == 0
 
 
-def test_licenses_are_named(docs, nothing):
-    model = licenses.fit(docs)
+@pytest.fixture(scope="module")
+def license_model(docs):
+    return licenses.fit(docs)
+
+
+def test_licenses_are_named(docs, nothing, license_model):
+    model = license_model
     notice = docs.withColumn("text", F.concat(F.coalesce("text", F.lit("")), F.lit("\nReleased under the MIT License.")))
     find = lambda df: df.select("text", licenses.find_licenses(F.col("text"), model).alias("found")).collect()
     assert all(not r.found for r in find(docs))
@@ -215,6 +220,25 @@ def test_licenses_are_named(docs, nothing):
     assert find(nothing) == []
 
 
+def test_wrapped_licenses_are_named(spark, license_model):
+    gpl = (
+        "This program is free software: you can redistribute it and/or modify\n"
+        "it under the terms of the GNU General Public License as published by\n"
+        "the Free Software Foundation, either version 3 of the License, or\n"
+        "(at your option) any later version."
+    )
+    texts = {
+        "one\ntwo three\n" + gpl: [(3, "GPL")],
+        "/*\n * " + gpl.replace("\n", "\n * ") + "\n */\nint x;": [(2, "GPL")],
+        gpl.replace(" ", "\n"): [(1, "GPL")],
+        gpl + "\n\n" + gpl + "\nReleased under the\nMIT License.": [(1, "GPL"), (6, "GPL"), (10, "MIT")],
+        "This program is free software\nand the terms of the sale are public": [],
+    }
+    find = licenses.find_licenses(F.col("text"), license_model)
+    rows = spark.createDataFrame([(t,) for t in texts], "text string").select("text", find.alias("found"))
+    assert {r.text: [(n.line, n.family) for n in r.found] for r in rows.collect()} == texts
+
+
 def test_toxicity_learns_words_and_reads_clauses(spark):
     # Made-up insults: "blorf" marks a text as toxic, nothing else does.
     rng = random.Random(1)
