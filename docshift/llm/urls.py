@@ -169,13 +169,13 @@ def judge_urls(pages: DataFrame, rules: dict[str, str], url: str = "url") -> Dat
     """``pages`` with ``host``, ``path``, ``rule``, ``score`` and ``verdict``.
 
     ``rules`` maps ``host/path`` to ``allow`` or ``block``.  The verdict is that of the
-    longest rule that fits, else the model's.  Null and empty URLs score 0.
+    longest rule that fits, else the model's, which reads the whole URL.  Null and empty URLs score 0.
     """
     host, path = host_and_path(F.col(url))
     parted = pages.withColumns({"host": host, "path": path})
     parted = parted.withColumn("rule", matching_rule(F.col("host"), F.col("path"), rules))
     verdicts = F.create_map(*(F.lit(x) for pair in rules.items() for x in pair))
-    whole = F.concat("host", "path")
+    whole = F.col(url)
     covered = parted.where("rule is not null").select(whole.alias("url"), (verdicts[F.col("rule")] == "allow").alias("accepted"))
     kept_apart = F.crc32(F.col("url").cast("binary")) % 4 == 0
     scores = score_urls(parted.select(whole.alias("url")), fit(covered.where(~kept_apart)))

@@ -175,6 +175,15 @@ def test_url_rules_and_model(spark):
     assert urls.judge_urls(spark.createDataFrame([], "page_id long, url string"), rules).count() == 0
 
 
+def test_url_model_reads_the_whole_url(spark):
+    rows = [f"http://s{i}.{end}" for i in range(80) for end in ("org/p?q=tea", "com/p?q=casino")]
+    rows += ["http://new.net/p?q=tea", "http://new.net/p?q=casino", "new.net/tea", "new.net/casino"]
+    judged = urls.judge_urls(spark.createDataFrame([(url,) for url in rows], "url string"), {"org/": "allow", "com/": "block"})
+    scores = {r.url: r.score for r in judged.where("rule is null").collect()}
+    assert scores["http://new.net/p?q=tea"] > scores["http://new.net/p?q=casino"]
+    assert scores["new.net/tea"] > scores["new.net/casino"]
+
+
 def test_url_model_keeps_rare_strings_of_many_urls(spark):
     # Made-up URLs: "qzx" stands in 8 of 6008, far less than one character in 32768.
     rows = [f"http://s{i}.{end}/{'common/' * 12}" for i in range(3000) for end in ("org", "com")]
