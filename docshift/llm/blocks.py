@@ -142,6 +142,12 @@ def text_blocks(column: pa.Array, block_bytes: int = BLOCK_BYTES) -> Iterator[Te
         first = last
 
 
+def run_hashes(items: np.ndarray, starts: np.ndarray, ends: np.ndarray) -> np.ndarray:
+    """Hash of the 64-bit items of each span."""
+    sums = np.concatenate([np.zeros(1, np.uint64), np.cumsum(items * _power_table(_BASE, len(items)), dtype=np.uint64)])
+    return mix((sums[ends] - sums[starts]) * _power_table(_INVERSE, len(items) + 1)[starts])
+
+
 def windows(hashes: np.ndarray, offsets: np.ndarray, width: int) -> tuple[np.ndarray, np.ndarray]:
     """Hash of every run of ``width`` neighbouring items, and the index where it starts.
 

@@ -10,7 +10,9 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from docshift.llm import byte_bpe, licenses, mixing, near_duplicates, quality, repeats, token_files, toxicity, urls, vectors
+from docshift.llm import (
+    alignment, byte_bpe, licenses, mixing, near_duplicates, quality, repeats, search, token_files, toxicity, urls, vectors, word_repeats,
+)
 from docshift.session import scratch_dir
 from docshift.sources.catalog import read_table
 
@@ -19,6 +21,8 @@ END_ID = 2
 #: Hosts and paths whose pages are always taken or left out.
 URL_RULES = {"org/": "allow", "example.org/es/": "block", "example.org/en/1": "block", "com/fr/": "allow", "com/de/": "block"}
 NEIGHBOURS = 10
+#: Documents listed for each searched text.
+BEST_DOCUMENTS = 10
 #: Toxicity from which a document is called toxic.
 TOXIC = 0.3
 
@@ -103,3 +107,21 @@ def toxic_documents(spark: SparkSession, tables_dir: str) -> DataFrame:
     model = toxicity.fit(docs, read_table(spark, tables_dir, "labels"))
     scored = docs.select("doc_id", toxicity.held_out(F.col("doc_id")).alias("held_out"), toxicity.toxicity(F.col("text"), model).alias("score"))
     return scored.withColumn("predicted", (F.col("score") >= TOXIC).cast("int"))
+
+
+def best_documents(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """The documents that match each benchmark item best."""
+    return search.search(read_table(spark, tables_dir, "documents"), read_table(spark, tables_dir, "benchmark"), BEST_DOCUMENTS)
+
+
+def documents_without_repeated_words(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Remove the passages of 20 words and more that stand earlier in the corpus."""
+    left = word_repeats.remove_repeated_words(read_table(spark, tables_dir, "documents").select("doc_id", "text"))
+    return left.select("doc_id", "n_words", "n_removed", F.sha2(F.col("kept").cast("binary"), 256).alias("kept_sha256"))
+
+
+def aligned_documents(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Align the tokens that two tokenizers make of every document."""
+    aligned = alignment.align_tokenizers(read_table(spark, tables_dir, "documents"), *alignment.tokenizer_files())
+    groups = F.when(F.col("n_a") > 0, F.sha2(F.col("groups").cast("binary"), 256)).otherwise("")
+    return aligned.withColumn("groups_sha256", groups).drop("groups")
