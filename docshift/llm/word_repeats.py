@@ -201,12 +201,12 @@ def remove_repeated_words(docs: DataFrame, doc_id: str = "doc_id", text: str = "
 
     def passages(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
-            for block in text_blocks(batch.column(2)):
+            for block in text_blocks(batch.column(text)):
                 words, out = block.hashes(*block.word_spans).view(np.int64), []
                 for i in range(len(block)):
-                    found = batch.column(3)[block.first + i].values
+                    found = batch.column("__found")[block.first + i].values
                     anchors, starts, counts, copied = (found.field(c).to_numpy(zero_copy_only=False) for c in range(4))
-                    place, begin = [batch.column(c)[block.first + i].as_py() for c in (0, 1)], block.word_offsets[i]
+                    place, begin = [batch.column(c)[block.first + i].as_py() for c in ("__id", "__variant")], block.word_offsets[i]
                     ends = starts + counts + WINDOW - 1
                     order = np.flatnonzero(copied)[np.argsort(starts[copied])]
                     apart = np.flatnonzero(starts[order][1:] > ends[order][:-1])
@@ -226,7 +226,7 @@ def remove_repeated_words(docs: DataFrame, doc_id: str = "doc_id", text: str = "
     found = found.withColumn("mixed", F.min("kind").over(of_anchor) < F.max("kind").over(of_anchor)).withColumn("copied", place > F.col("earliest"))
     shared = found.where("copied or mixed or twice").groupBy(F.col("id").alias("__id"), F.col("variant").alias("__variant"))
     shared = shared.agg(F.collect_list(F.struct("anchor", "start", "count", "copied")).alias("__found"))
-    sent = keyed.join(shared, ["__id", "__variant"]).select("__id", "__variant", text, "__found").mapInArrow(passages, _SENT)
+    sent = keyed.join(shared, ["__id", "__variant"]).mapInArrow(passages, _SENT)
     spans = sent.groupBy("shard").applyInArrow(_match_shard, "id long, variant int, start int, end int")
     spans = spans.groupBy(F.col("id").alias("__id"), F.col("variant").alias("__variant")).agg(F.collect_list(F.struct("start", "end")).alias("__spans"))
     cut = F.arrow_udf(_cut, "struct<n_words:bigint,n_removed:bigint,kept:string>")
