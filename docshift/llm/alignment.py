@@ -14,9 +14,9 @@ distinct pairs they link; the corpus-wide counts then come back to each block by
 
 from __future__ import annotations
 
+import json
 import os
 import re
-from collections import defaultdict
 from collections.abc import Iterator
 from functools import lru_cache
 from itertools import chain
@@ -28,22 +28,22 @@ from pyspark import TaskContext
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from sentencepiece import SentencePieceProcessor
-from tokenizers import Tokenizer
+from tiktoken import Encoding
 
+from docshift.llm.byte_bpe import SPLIT_PATTERN
 from docshift.llm.words import ragged, together
-from docshift.session import scratch_dir
+from docshift.session import materialize
 
 #: Bytes of text that share one table of pieces; a longer text forms a block alone.
-BLOCK_BYTES = 8 << 20
+BLOCK_BYTES = 3 << 20
 
-#: A space to cut at, and texts where other spaces exist.
+#: A space to cut at.
 _CUT = re.compile(r"(?<=\S) (?=.)", re.DOTALL)
-_OTHER_SPACE = re.compile(r"\s |\A | \Z")
+#: Texts that have other spaces too: at either end or after white space.  Empty texts fit as well.
+_OTHER_SPACE = r"^$|^ | $|[\s\x0B\x1C-\x1F\x{85}\x{A0}\x{1680}\x{2000}-\x{200A}\x{2028}\x{2029}\x{202F}\x{205F}\x{3000}] "
 
-_BLOCKS = (
-    "block long, doc_ids array<long>, n_pieces array<int>, pieces array<int>, a_tokens array<int>, b_tokens array<int>, "
-    "groups array<int>, spelled array<string>, links array<int>, pairs array<long>, n_linked array<long>"
-)
+#: ``packed`` holds the documents and pieces of a block as compressed Arrow data.
+_BLOCKS = "block long, packed binary, pairs array<long>, n_linked array<long>"
 _DOCUMENTS = "doc_id long, n_a long, n_b long, n_groups long, n_links long, n_best long, count_sum long, groups string"
 
 
@@ -98,12 +98,15 @@ class Aligner:
     """A byte-level BPE tokenizer (A) beside a sentence-piece one (B)."""
 
     def __init__(self, byte_level: str, sentence_piece: str):
-        self.a = Tokenizer.from_file(byte_level)
-        self.a.encode_special_tokens = True
+        shown = _shown_bytes()
+        with open(byte_level, encoding="utf-8") as file:
+            # Ids follow the order of the merges, so they serve as ranks.
+            ranks = {bytes(shown[c] for c in token): i for token, i in json.load(file)["model"]["vocab"].items()}
+        self.a = Encoding("byte-level", pat_str=SPLIT_PATTERN, mergeable_ranks=ranks, special_tokens={})
         self.b = SentencePieceProcessor(model_file=sentence_piece)
-        shown, tokens = _shown_bytes(), [b""] * self.a.get_vocab_size()
-        for token, i in self.a.get_vocab().items():
-            tokens[i] = bytes(shown[c] for c in token)
+        tokens = [b""] * (max(ranks.values()) + 1)
+        for token, i in ranks.items():
+            tokens[i] = token
         self.a_bytes = _Spelling(tokens)
         self.b_bytes = _Spelling([self._piece(i) for i in range(self.b.get_piece_size())])
         self.numbers = _Spelling([b"%d," % i for i in range(max(len(tokens), self.b.get_piece_size()))])
@@ -112,17 +115,13 @@ class Aligner:
         piece = self.b.id_to_piece(i)
         return bytes([int(piece[1:-1], 16)]) if self.b.is_byte(i) else piece.replace("▁", " ").encode()
 
-    def pieces(self, text: str) -> list[str]:
-        """The parts of a text that no token crosses, without the space before each."""
-        return _CUT.split(text) if _OTHER_SPACE.search(text) else text.split(" ")
-
     def _tokens(self, pieces: list[str]) -> Iterator[tuple[np.ndarray, np.ndarray, _Spelling]]:
-        spaced = self.a.encode_batch_fast([" " + p for p in pieces], add_special_tokens=False)
-        for found, spelling in (([e.ids for e in spaced], self.a_bytes), (self.b.encode(pieces, num_threads=1), self.b_bytes)):
+        encode = self.a.encode_ordinary
+        for found, spelling in (([encode(" " + p) for p in pieces], self.a_bytes), (self.b.encode(pieces, num_threads=1), self.b_bytes)):
             counts = np.fromiter(map(len, found), dtype=np.int64, count=len(found))
             yield np.fromiter(chain.from_iterable(found), dtype=np.int64, count=int(counts.sum())), counts, spelling
 
-    def align(self, pieces: list[str]) -> dict[str, np.ndarray | pa.Array]:
+    def align(self, pieces: pa.StringArray) -> dict[str, np.ndarray | pa.Array]:
         """Token, group and link counts of every piece, its groups as text, and its links.
 
         The text has a comma after each token but the last of A's, which a bar follows, and
@@ -131,7 +130,7 @@ class Aligner:
         ``good`` tells whether both tokenizers spell a space and the piece; the others
         have no tokens.
         """
-        sizes = pc.binary_length(pa.array(pieces, pa.string())).to_numpy().astype(np.int64) + 1
+        sizes, pieces = pc.binary_length(pieces).to_numpy().astype(np.int64) + 1, pieces.to_pylist()
         data = np.frombuffer(" ".join(["", *pieces]).encode(), dtype=np.uint8)
         begin = np.cumsum(sizes) - sizes
         good, found = np.ones(len(pieces), dtype=bool), list(self._tokens(pieces))
@@ -182,7 +181,6 @@ class Aligner:
 @lru_cache(maxsize=1)
 def aligner(byte_level: str, sentence_piece: str) -> Aligner:
     """The tokenizers of two files, loaded once per Python worker."""
-    os.environ.setdefault("TOKENIZERS_PARALLELISM", "false")
     return Aligner(byte_level, sentence_piece)
 
 
@@ -192,52 +190,62 @@ def tokenizer_files(folder: str | None = None, byte_level: str = "byte_bpe_50k.j
     return os.path.join(folder, byte_level), os.path.join(folder, sentence_piece)
 
 
-def _align_block(tools: Aligner, doc_ids: pa.Array, texts: list[str | None], block: int) -> pa.RecordBatch:
-    numbers: defaultdict[str, int] = defaultdict()
-    numbers.default_factory = numbers.__len__
-    used, counts = [], []
-    for text in texts:
-        cut = tools.pieces(text) if text else []
-        used += map(numbers.__getitem__, cut)
-        counts.append(len(cut))
-    used, counts = np.array(used, dtype=np.int64), np.array(counts, dtype=np.int64)
-    found = tools.align(list(numbers))
+def _one_list(values: pa.Array) -> pa.ListArray:
+    return pa.ListArray.from_arrays(pa.array([0, len(values)], pa.int32()), values)
+
+
+def _cut(texts: pa.StringArray) -> tuple[np.ndarray, np.ndarray, pa.StringArray]:
+    """The parts of the texts that no token crosses, without the space before each: an order
+    of the texts, how many parts each has in that order, and all parts."""
+    other = pc.match_substring_regex(texts, _OTHER_SPACE)
+    simple = pc.split_pattern(texts.filter(pc.invert(other)), " ")
+    rest = [_CUT.split(t) if t else [] for t in texts.filter(other).to_pylist()]
+    order = np.argsort(other.to_numpy(zero_copy_only=False), kind="stable")
+    counts = np.concatenate([simple.value_lengths().to_numpy(), np.array([len(x) for x in rest], dtype=np.int32)]).astype(np.int64)
+    return order, counts, pa.concat_arrays([simple.flatten(), pa.array(chain.from_iterable(rest), pa.string())])
+
+
+def _align_block(tools: Aligner, doc_ids: pa.Array, texts: pa.StringArray, block: int) -> pa.RecordBatch:
+    order, counts, pieces = _cut(texts)
+    pieces = pieces.dictionary_encode()
+    used, pieces = pieces.indices.to_numpy(), pieces.dictionary
+    found = tools.align(pieces)
     # A text with a piece that one tokenizer spells otherwise has no tokens.
-    whole = _per_row(~found["good"][used], counts) == 0
+    whole = _per_row(~found.pop("good")[used], counts) == 0
     used, counts = used[np.repeat(whole, counts)], np.where(whole, counts, 0)
-    pairs, links = np.unique(found["pairs"], return_inverse=True)
-    times = np.repeat(np.bincount(used, minlength=len(numbers)), found["links"])
-    linked = np.bincount(links, weights=times, minlength=len(pairs))
-    row = {
-        "block": [block], "doc_ids": [doc_ids], "n_pieces": [counts], "pieces": [used],
-        **{name: [found[name]] for name in ("a_tokens", "b_tokens", "groups", "spelled", "links")},
-        "pairs": [pairs], "n_linked": [linked.astype(np.int64)],
-    }
-    lists = {"doc_ids": pa.int64(), "spelled": pa.string(), "pairs": pa.int64(), "n_linked": pa.int64()}
-    # ``links`` holds the number of links of each piece, then the pair of each link.
-    row["links"] = [np.concatenate([found["links"], links])]
-    return pa.RecordBatch.from_pydict({k: pa.array(v, pa.int64() if k == "block" else pa.list_(lists.get(k, pa.int32()))) for k, v in row.items()})
+    pairs, linked = np.unique(found.pop("pairs"), return_inverse=True)
+    times = np.repeat(np.bincount(used, minlength=len(pieces)), found["links"])
+    n_linked = np.bincount(linked, weights=times, minlength=len(pairs)).astype(np.int64)
+    lists = {"doc_id": doc_ids.take(pa.array(order)), "n_pieces": counts, "pieces": used, "linked": linked, **found}
+    packed = pa.RecordBatch.from_pydict({k: _one_list(x if isinstance(x, pa.Array) else pa.array(x, pa.int32())) for k, x in lists.items()})
+    sink = pa.BufferOutputStream()
+    with pa.ipc.new_stream(sink, packed.schema, options=pa.ipc.IpcWriteOptions(compression="zstd")) as stream:
+        stream.write_batch(packed)
+    return pa.RecordBatch.from_arrays(
+        [pa.array([block]), pa.array([sink.getvalue().to_pybytes()]), _one_list(pa.array(pairs)), _one_list(pa.array(n_linked))],
+        names=["block", "packed", "pairs", "n_linked"],
+    )
 
 
 def _finish(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     for batch in batches:
-        for row in range(len(batch)):
-            value = {name: batch.column(name)[row].values for name in batch.schema.names if name != "block"}
-            number = lambda name: value[name].to_numpy().astype(np.int64)
-            used, counts, spelled = number("pieces"), number("n_pieces"), value["spelled"].to_pylist()
-            links, pairs = np.split(number("links"), [len(spelled)])
-            rated = np.zeros((2, 0), dtype=np.int64)
-            if value["rated"] is not None:
-                pair, count, best = (value["rated"].field(i).to_numpy(zero_copy_only=False) for i in range(3))
-                rated = np.stack([count, best.astype(np.int64)])[:, np.argsort(pair)]
-            per_piece = [number(c) for c in ("a_tokens", "b_tokens", "groups")] + [links, _per_row(rated[1][pairs], links), _per_row(rated[0][pairs], links)]
+        for packed, rated in zip(batch.column("packed"), batch.column("rated"), strict=True):
+            value = pa.ipc.open_stream(packed.as_buffer()).read_next_batch()
+            value = {name: value.column(name)[0].values for name in value.schema.names}
+            used, counts, links, linked = (value[c].to_numpy().astype(np.int64) for c in ("pieces", "n_pieces", "links", "linked"))
+            count = best = np.zeros(0, dtype=np.int64)
+            if rated.is_valid:
+                # Pairs are numbered in ascending order.
+                order = np.argsort(rated.values.field(0).to_numpy())
+                count, best = (rated.values.field(i).to_numpy(zero_copy_only=False)[order] for i in (1, 2))
+            per_piece = [*(value[c].to_numpy() for c in ("a_tokens", "b_tokens", "groups")), links, _per_row(best[linked], links), _per_row(count[linked], links)]
             sums = [_per_row(x[used], counts) for x in per_piece]
-            stops, used = np.cumsum(counts), used.tolist()
+            spelled, stops, used = value["spelled"].to_pylist(), np.cumsum(counts), used.tolist()
             # The text of all groups is several times as long as the documents: hand it on in parts.
             for a, b in together(counts, 1 << 17):
                 texts = ["".join(map(spelled.__getitem__, used[j - n : j]))[:-1] for n, j in zip(counts[a:b].tolist(), stops[a:b].tolist(), strict=True)]
                 yield pa.RecordBatch.from_arrays(
-                    [value["doc_ids"][a:b], *(pa.array(s[a:b]) for s in sums), pa.array(texts, pa.string())],
+                    [value["doc_id"][a:b], *(pa.array(s[a:b]) for s in sums), pa.array(texts, pa.string())],
                     names=["doc_id", "n_a", "n_b", "n_groups", "n_links", "n_best", "count_sum", "groups"],
                 )
 
@@ -260,18 +268,14 @@ def align_tokenizers(docs: DataFrame, byte_level: str, sentence_piece: str, doc_
         for batch in batches:
             sizes = np.array([n or 0 for n in pc.binary_length(batch.column(1)).to_pylist()], dtype=np.int64)
             for a, b in together(sizes, BLOCK_BYTES):
-                yield _align_block(tools, batch.column(0)[a:b], batch.column(1)[a:b].to_pylist(), block)
+                yield _align_block(tools, batch.column(0)[a:b], batch.column(1)[a:b].fill_null(""), block)
                 block += 1
 
-    spark = docs.sparkSession
-    path = scratch_dir(spark, "aligned")
-    docs.select(F.col(doc_id).cast("long"), F.col(text)).mapInArrow(blocks, _BLOCKS).write.parquet(path)
-    saved = spark.read.schema(_BLOCKS).parquet(path)
-
+    saved = materialize(docs.select(F.col(doc_id).cast("long"), F.col(text)).mapInArrow(blocks, _BLOCKS))
     linked = saved.select(F.explode(F.arrays_zip("pairs", "n_linked")).alias("p")).groupBy(F.col("p.pairs").alias("pair"))
     linked = linked.agg(F.sum("p.n_linked").alias("count")).withColumn("b", F.col("pair").bitwiseAND(0xFFFFFFFF))
     most = linked.groupBy("b").agg(F.max("count").alias("most"))
     rated = linked.join(most, "b").select("pair", "count", (F.col("count") == F.col("most")).alias("best"))
     wanted = saved.select("block", F.explode("pairs").alias("pair")).join(rated, "pair")
     wanted = wanted.groupBy("block").agg(F.collect_list(F.struct("pair", "count", "best")).alias("rated"))
-    return saved.drop("pairs", "n_linked").join(wanted, "block", "left").mapInArrow(_finish, _DOCUMENTS)
+    return saved.select("block", "packed").join(wanted, "block", "left").mapInArrow(_finish, _DOCUMENTS)
