@@ -22,7 +22,7 @@ import regex
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
-from docshift.llm.words import WordIds, ragged, together
+from docshift.llm.words import WordIds, ragged, release_memory, together
 
 #: How texts are cut before merging; no merge crosses a match.
 SPLIT_PATTERN = r"""'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+"""
@@ -256,6 +256,8 @@ def encode_text(text: Column, path: str) -> Column:
             ids = np.concatenate([np.zeros(0, np.int32), *(p[0] for p in parts)])
             ends = np.cumsum(np.concatenate([[0], *(p[1] for p in parts)]))
             yield pa.ListArray.from_arrays(pa.array(ends, pa.int32()), pa.array(ids, pa.int32()))
+        bpe.words.forget()
+        release_memory()
 
     return encode(text)
 

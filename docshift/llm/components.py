@@ -2,12 +2,22 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from docshift.session import materialize
 
 
+def _with_least(pairs: DataFrame) -> DataFrame:
+    """``pairs`` with the smallest of each node and its neighbours.
+
+    Tasks take minimums before the shuffle, and a join can split a node with very many
+    neighbours where a window could not.
+    """
+    least = pairs.groupBy("node").agg(F.least("node", F.min("root")).alias("least"))
+    return pairs.join(least, "node")
+
+
 def connected_components(edges: DataFrame) -> DataFrame:
     """``node`` and ``root``, the smallest node of its component, for every node but the roots.
 
@@ -19,16 +29,11 @@ def connected_components(edges: DataFrame) -> DataFrame:
         edges.where("a <> b").select(F.greatest("a", "b").alias("node"), F.least("a", "b").alias("root")).distinct()
     )
     state = None
-    own = Window.partitionBy("node")
     while True:
         both = edges.union(edges.select(F.col("root").alias("node"), F.col("node").alias("root")))
-        least = F.least("node", F.min("root").over(own))
-        larger = both.select("node", "root", least.alias("least")).where("root > node").select(
-            F.col("root").alias("node"), F.col("least").alias("root")
-        )
+        larger = _with_least(both).where("root > node").select(F.col("root").alias("node"), F.col("least").alias("root"))
         # Here every pair has its larger node first.
-        least = F.min("root").over(own)
-        smaller = larger.distinct().select("node", "root", least.alias("least"))
+        smaller = _with_least(larger.distinct())
         hung = smaller.select(
             F.explode(F.array(F.struct("node", F.col("least").alias("root")), F.struct(F.col("root").alias("node"), F.col("least").alias("root")))).alias("e")
         )

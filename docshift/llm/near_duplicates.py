@@ -29,7 +29,7 @@ from pyspark.sql import functions as F
 from docshift.llm.blocks import TextBlock, mix, text_blocks, windows
 from docshift.llm.components import connected_components
 from docshift.llm.slots import SLOTS, add_slot_rows, count_in_slots, slot_rows, slots
-from docshift.llm.words import ragged
+from docshift.llm.words import ragged, release_memory
 from docshift.session import materialize
 
 SHINGLE_WORDS = 5
@@ -113,6 +113,7 @@ def _describe(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     rows, lists = slot_rows(counts)
     empty = pa.nulls(len(rows), pa.int64())
     yield pa.RecordBatch.from_arrays([empty, empty, empty, empty, pa.nulls(len(rows), pa.binary()), rows, lists], schema=schema)
+    release_memory()
 
 
 def _ties(classes: np.ndarray, sizes: np.ndarray, outlines: list[np.ndarray]) -> Iterator[tuple[int, int]]:
@@ -232,10 +233,9 @@ def near_duplicates(docs: DataFrame, doc_id: str = "doc_id", text: str = "text")
     A-Z is ignored.  Null, empty and blank texts have no shingles and link with nothing.
     """
     spark = docs.sparkSession
-    own = docs.select(F.col(doc_id).cast("long").alias("doc_id"), F.col(text).alias("text"))
-    described = own.withColumn("variant", F.xxhash64("text"))
+    own = docs.select(F.col(doc_id).cast("long").alias("doc_id"), F.col(text).alias("text"), F.xxhash64(text).alias("variant"))
     described = materialize(
-        described.mapInArrow(_describe, "doc_id long, size long, class long, variant long, outline binary, row int, counts array<long>")
+        own.mapInArrow(_describe, "doc_id long, size long, class long, variant long, outline binary, row int, counts array<long>")
     )
     sets = described.where("row is null").select("doc_id", "size", "class", "variant", "outline")
     counts = add_slot_rows(described.where("row is not null").select("row", "counts"))
@@ -253,6 +253,7 @@ def near_duplicates(docs: DataFrame, doc_id: str = "doc_id", text: str = "text")
                         [pa.array(shingles.view(np.int64)), per([c for c, _ in new]), per([len(s) for _, s in new]).cast(pa.int32())],
                         names=["shingle", "class", "size"],
                     )
+        release_memory()
 
     prefixes = own.select("text").mapInArrow(rarest, "shingle long, class long, size int")
     own_shingle = Window.partitionBy("shingle")
@@ -262,8 +263,9 @@ def near_duplicates(docs: DataFrame, doc_id: str = "doc_id", text: str = "text")
     # Near copies meet under many shingles: each set of classes is looked at once.
     groups = met.where(F.col("n") <= COMPARED).groupBy("shingle").agg(F.array_sort(F.collect_set("class")).alias("classes"))
     groups = groups.select("classes").distinct().select(F.xxhash64("classes").alias("group"), F.explode("classes").alias("class"))
+    # One row stands for its class; the hash tells its text from others with the same id.
     first = sets.where("class is not null").groupBy("class").agg(
-        F.min("doc_id").alias("doc_id"), F.first("size").alias("size"), F.first("outline").alias("outline")
+        F.min(F.struct("doc_id", "variant")).alias("row"), F.first("size").alias("size"), F.first("outline").alias("outline")
     )
     outlined = groups.join(first.select("class", "size", "outline"), "class")
     task = F.pmod("group", F.lit(int(spark.conf.get("spark.sql.shuffle.partitions"))))
@@ -290,7 +292,7 @@ def near_duplicates(docs: DataFrame, doc_id: str = "doc_id", text: str = "text")
     cell = F.when(F.col("blocks") == 1, F.struct(together.alias("x"), F.lit(-1).alias("y"), F.lit(-1).alias("z"))).otherwise(
         F.struct(F.col("root").alias("x"), F.least("block", "other").alias("y"), F.greatest("block", "other").alias("z"))
     )
-    dealt = dealt.groupBy("doc_id", "class", "block").agg(F.collect_set(cell).alias("cells"))
+    dealt = dealt.groupBy("row", "class", "block").agg(F.collect_set(cell).alias("cells"))
 
     def compare(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
@@ -300,10 +302,12 @@ def near_duplicates(docs: DataFrame, doc_id: str = "doc_id", text: str = "text")
                 rest = [batch.column(i).slice(block.first, len(block)) for i in (1, 2, 3)]
                 shingles = pa.ListArray.from_arrays(ends, np.concatenate(found))
                 yield pa.RecordBatch.from_arrays([*rest, shingles], names=["class", "block", "cells", "shingles"])
+        release_memory()
 
     spec = "class long, block int, cells array<struct<x:long,y:int,z:int>>, shingles array<long>"
     # This list grows with the corpus: never broadcast it.
-    compared = own.hint("merge").join(dealt, "doc_id").select("text", "class", "block", "cells").mapInArrow(compare, spec)
+    same_row = F.col("doc_id").eqNullSafe(F.col("row.doc_id")) & (F.col("variant") == F.col("row.variant"))
+    compared = own.hint("merge").join(dealt, same_row).select("text", "class", "block", "cells").mapInArrow(compare, spec)
     cells = compared.select(F.explode("cells").alias("cell"), "class", "block", "shingles")
     links = cells.groupBy("cell").applyInArrow(_link_cell, "a long, b long")
     components = connected_components(links)

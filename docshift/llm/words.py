@@ -2,11 +2,13 @@
 
 from __future__ import annotations
 
+import ctypes
 from collections import defaultdict
 from collections.abc import Callable, Hashable, Iterator
 from itertools import islice
 
 import numpy as np
+import pyarrow as pa
 
 #: Distinct words that a task remembers before it starts afresh.
 REMEMBERED = 200_000
@@ -28,6 +30,18 @@ def together(sizes: np.ndarray, most: int) -> Iterator[tuple[int, int]]:
         first = last
 
 
+def release_memory() -> None:
+    """Give memory that is free again back to the machine.
+
+    Spark keeps its Python processes for later tasks, and what they hold back is missing
+    for the executor beside them.
+    """
+    pa.default_memory_pool().release_unused()
+    trim = getattr(ctypes.CDLL(None), "malloc_trim", None)
+    if trim is not None:
+        trim(0)
+
+
 class WordIds:
     """Looks words up, and has ``learn`` encode those not met before.
 
@@ -37,9 +51,9 @@ class WordIds:
 
     def __init__(self, learn: Callable[[list[Hashable]], tuple[np.ndarray, np.ndarray]], most: int = REMEMBERED):
         self.learn, self.most = learn, most
-        self._forget()
+        self.forget()
 
-    def _forget(self) -> None:
+    def forget(self) -> None:
         # A word not met before gets the next number as it is looked up.
         self.known: defaultdict[Hashable, int] = defaultdict()
         self.known.default_factory = self.known.__len__
@@ -48,14 +62,14 @@ class WordIds:
 
     def __call__(self, words: list[Hashable]) -> tuple[np.ndarray, np.ndarray]:
         if len(self.known) > self.most:
-            self._forget()
+            self.forget()
         before = len(self.known)
         used = np.fromiter(map(self.known.__getitem__, words), dtype=np.int64, count=len(words))
         if new := list(islice(reversed(self.known), len(self.known) - before))[::-1]:
             try:
                 ids, counts = self.learn(new)
             except BaseException:
-                self._forget()
+                self.forget()
                 raise
             self.starts = np.concatenate([self.starts, len(self.ids) + np.cumsum(counts) - counts])
             self.lengths = np.concatenate([self.lengths, counts])

@@ -271,3 +271,15 @@ def test_pipeline_keeps_columns_and_encodes(spark, docs):
     texts = [r.text for r in kept.collect()]
     assert texts and set(Counter(texts).values()) <= {1, 2}
     assert corpus_pipeline.encode(spark, kept, "").where("n_tokens > 0").count() == len(texts)
+
+
+def test_near_duplicates_with_repeated_and_missing_ids(spark):
+    a, b = (" ".join(f"{x}{i}" for i in range(60)) for x in "ab")
+    groups = lambda rows: {
+        (r.doc_id, r.variant): r.component_id for r in near_duplicates.near_duplicates(spark.createDataFrame(rows, "doc_id long, text string")).collect()
+    }
+    found = groups([(1, a), (1, b), (2, a + " end"), (3, b + " end")])
+    assert len(found) == 4 and set(found.values()) == {1}
+    assert set(groups([(5, a), (None, a + " end")]).values()) == {5}
+    docs = spark.createDataFrame([(5, a), (None, a + " end"), (None, b)], "doc_id long, text string")
+    assert sorted(r.text for r in corpus_pipeline.keep_one_of_each_group(spark, docs, "").collect()) == [a, b]
