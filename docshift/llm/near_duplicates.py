@@ -263,9 +263,9 @@ def near_duplicates(docs: DataFrame, doc_id: str = "doc_id", text: str = "text")
     # Near copies meet under many shingles: each set of classes is looked at once.
     groups = met.where(F.col("n") <= COMPARED).groupBy("shingle").agg(F.array_sort(F.collect_set("class")).alias("classes"))
     groups = groups.select("classes").distinct().select(F.xxhash64("classes").alias("group"), F.explode("classes").alias("class"))
-    # One row stands for its class; the hash tells its text from others with the same id.
+    # One row stands for its class; its hash covers id and text, as ids may repeat or be null.
     first = sets.where("class is not null").groupBy("class").agg(
-        F.min(F.struct("doc_id", "variant")).alias("row"), F.first("size").alias("size"), F.first("outline").alias("outline")
+        F.min(F.xxhash64("doc_id", "variant")).alias("row"), F.first("size").alias("size"), F.first("outline").alias("outline")
     )
     outlined = groups.join(first.select("class", "size", "outline"), "class")
     task = F.pmod("group", F.lit(int(spark.conf.get("spark.sql.shuffle.partitions"))))
@@ -306,8 +306,8 @@ def near_duplicates(docs: DataFrame, doc_id: str = "doc_id", text: str = "text")
 
     spec = "class long, block int, cells array<struct<x:long,y:int,z:int>>, shingles array<long>"
     # This list grows with the corpus: never broadcast it.
-    same_row = F.col("doc_id").eqNullSafe(F.col("row.doc_id")) & (F.col("variant") == F.col("row.variant"))
-    compared = own.hint("merge").join(dealt, same_row).select("text", "class", "block", "cells").mapInArrow(compare, spec)
+    rows = own.select(F.xxhash64("doc_id", "variant").alias("row"), "text")
+    compared = rows.hint("merge").join(dealt, "row").select("text", "class", "block", "cells").mapInArrow(compare, spec)
     cells = compared.select(F.explode("cells").alias("cell"), "class", "block", "shingles")
     links = cells.groupBy("cell").applyInArrow(_link_cell, "a long, b long")
     components = connected_components(links)
