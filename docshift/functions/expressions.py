@@ -79,12 +79,6 @@ def hash_draw(seed: int, field: str, keys: list[Column], low: int, high: int) ->
     return (F.pmod(h, F.lit(span)) + F.lit(low)).cast("long")
 
 
-def hash_unit(seed: int, field: str, keys: list[Column]) -> Column:
-    """A repeatable pseudo-random double in [0, 1)."""
-    h = F.xxhash64(F.lit(seed), F.lit(field), *keys)
-    return F.pmod(h, F.lit(1 << 52)).cast("double") / F.lit(float(1 << 52))
-
-
 def title_case_letter_runs(c: Column | str) -> Column:
     """Upper-case the first letter of every maximal run of letters and lower-case the
     rest, leaving other characters unchanged ('tools-hardware 2nd' -> 'Tools-Hardware 2Nd').

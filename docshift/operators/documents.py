@@ -176,12 +176,15 @@ def metadata_map(text: Column) -> Column:
 
     def parse(json: Column) -> Column:
         whole = F.from_json(F.concat(F.lit("["), json, F.lit("]")), f"array<{METADATA_TYPE}>", {"allowSingleQuotes": "false"})
-        return F.when(F.size(whole) == 1, F.element_at(whole, 1))
+        # An expression used twice would parse twice; a lambda's variable is worked out once.
+        single = F.filter(F.array(whole), lambda found: F.size(found) == 1)
+        return F.get(F.transform(single, lambda found: found[0]), F.lit(0))
 
     quoted = parse(F.regexp_replace(text, _NUMBER, '$1"$2"'))
-    return F.map_zip_with(
+    exact = F.map_zip_with(
         parse(text), quoted, lambda _, own, number: F.when(own.startswith("{") | own.startswith("["), own).otherwise(number)
     )
+    return F.when(text.rlike(r":\s*-?[0-9]"), exact).otherwise(parse(text))
 
 
 def event_documents(events: DataFrame) -> DataFrame:

@@ -29,14 +29,14 @@ ORDER_STATUSES = ("pending", "shipped", "delivered", "cancelled")
 EVENT_TYPES = ("page_view", "add_to_cart", "purchase", "search", "login", "logout")
 PRODUCT_EVENTS = ("page_view", "add_to_cart", "purchase")
 REVIEW_TEXTS = (
-    "Great product, works as described.",
-    "Not what I expected.",
-    "Good value for the money.",
-    "Stopped working after a week.",
-    "Fast delivery, well packed.",
-    "Would buy again.",
-    "The colour is different from the photo.",
-    "Average quality.",
+    "My sister borrowed it and never gave it back.",
+    "Two stars for the box, three for what was in it.",
+    "Does one thing and does it quietly.",
+    "The zip caught on the second day.",
+    "Smaller in the hand than on the screen.",
+    "Third one in this house already.",
+    "Came on a Sunday, which was a surprise.",
+    "Fine for the garden, not for the office.",
 )
 
 

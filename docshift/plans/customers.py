@@ -10,6 +10,7 @@ from pyspark.sql import functions as F
 from docshift import model as M
 from docshift.operators import customers as C
 from docshift.operators import documents as D
+from docshift.operators import pages as P
 from docshift.session import scratch_dir
 from docshift.sources.catalog import read_table
 from docshift.sources.documents import write_json_lines
@@ -120,3 +121,31 @@ SELECT collection, path, count(*) AS copies, count(*) FILTER (WHERE op <> 'delet
        count(*) FILTER (WHERE op = 'delete' AND was IS NOT NULL) AS parent_deleted
 FROM c GROUP BY collection, path
 """
+
+
+def page_customer_documents(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Write customers as documents of at most 100 orders each and sum every page up.
+
+    The pages go as JSON Lines to a new folder in the shared scratch space.
+    """
+    target = scratch_dir(spark, "customer-pages")
+    tables = (read_table(spark, tables_dir, t) for t in (M.USERS, M.ORDERS, M.LINES, M.PRODUCTS))
+    P.customer_pages(*tables).write.parquet(f"{target}/pages")
+    pages = spark.read.parquet(f"{target}/pages")
+    write_json_lines(pages, f"{target}/documents")
+    return P.summarize_pages(pages)
+
+
+PAGE_CUSTOMER_DOCUMENTS_SQL = """
+WITH o AS (
+  SELECT o.id, o.user_id, (row_number() OVER (PARTITION BY o.user_id ORDER BY o.id) - 1) // 100 + 1 AS page
+  FROM purchase_orders o WHERE o.user_id IN (SELECT id FROM user_accounts)
+), n AS (SELECT order_id, count(*) AS items FROM order_lines GROUP BY order_id),
+p AS (
+  SELECT user_id, page, min(id) AS first_order_id, max(id) AS last_order_id, count(*) AS order_count, coalesce(sum(items), 0) AS item_count
+  FROM o LEFT JOIN n ON n.order_id = o.id GROUP BY user_id, page
+)
+SELECT u.id AS user_id, CAST(coalesce(page, 1) AS INTEGER) AS page, first_order_id, last_order_id,
+       CAST(coalesce(order_count, 0) AS BIGINT) AS order_count, CAST(coalesce(item_count, 0) AS BIGINT) AS item_count
+FROM user_accounts u LEFT JOIN p ON p.user_id = u.id
+"""

@@ -199,9 +199,3 @@ SELECT 'users' AS level, CAST(su AS BIGINT) AS source_rows, CAST(su AS BIGINT) A
 UNION ALL SELECT 'orders', so, eo, so - eo, so = eo FROM c
 UNION ALL SELECT 'items', si, ei, si - ei, si = ei FROM c
 """
-
-PRODUCT_SUMMARY_SQL = """
-SELECT p.id AS product_id, avg(r.rating) AS avg_rating, CAST(count(r.id) AS BIGINT) AS total_reviews,
-       max(r.created_at) AS last_updated
-FROM catalog_products p LEFT JOIN product_reviews r ON r.product_id = p.id GROUP BY p.id
-"""

@@ -6,6 +6,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 from docshift import model as M
 from docshift.operators import profile as P
+from docshift.operators import relationships as R
 from docshift.sources.catalog import read_catalog
 
 
@@ -97,3 +98,12 @@ FROM {table}
 DETECT_PRIMARY_KEYS_SQL = " UNION ALL ".join(
     _PRIMARY_KEY_BRANCH.format(table=t, column=c) for t, c in M.DECLARED_KEYS.items()
 )
+
+
+# Tables whose columns are searched for references.
+SEARCHED_TABLES = M.SOURCE_TABLES + ("query_stats",)
+
+
+def discover_relationships(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """The key that each whole-number and text column most likely refers to, by values alone."""
+    return R.discover_relationships(_sources(spark, tables_dir, SEARCHED_TABLES))

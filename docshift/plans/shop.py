@@ -8,6 +8,7 @@ from pyspark.sql import functions as F
 
 from docshift import model as M
 from docshift.operators import documents as D
+from docshift.operators import funnel
 from docshift.operators import shop as S
 from docshift.plans.documents import build_user_documents
 from docshift.sources.catalog import read_table
@@ -185,3 +186,19 @@ SELECT DISTINCT u.id AS user_id
 FROM user_accounts u JOIN purchase_orders o ON o.user_id = u.id JOIN order_lines l ON l.order_id = o.id
 WHERE l.product_id = 5
 """
+
+
+def product_funnel(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Viewers, carters and buyers of every product over the whole clickstream."""
+    return funnel.product_funnel(read_table(spark, tables_dir, M.PRODUCTS), read_table(spark, tables_dir, M.EVENTS))
+
+
+PRODUCT_FUNNEL_SQL = """
+WITH e AS (SELECT DISTINCT user_id, product_id, event_type, timestamp AS seen FROM site_events WHERE user_id IS NOT NULL AND product_id IS NOT NULL),
+v AS (SELECT user_id, product_id, min(seen) AS seen FROM e WHERE event_type = 'page_view' GROUP BY ALL),
+c AS (SELECT user_id, product_id, min(e.seen) AS seen FROM e JOIN v USING (user_id, product_id) WHERE event_type = 'add_to_cart' AND e.seen >= v.seen GROUP BY ALL),
+b AS (SELECT DISTINCT user_id, product_id FROM e JOIN c USING (user_id, product_id) WHERE event_type = 'purchase' AND e.seen >= c.seen)
+SELECT p.id AS product_id, (SELECT count(*) FROM v WHERE v.product_id = p.id) AS viewers,
+       (SELECT count(*) FROM c WHERE c.product_id = p.id) AS carters, (SELECT count(*) FROM b WHERE b.product_id = p.id) AS buyers
+FROM catalog_products p
+"""

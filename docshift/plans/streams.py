@@ -27,9 +27,9 @@ def stream_event_ingest(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Ingest ``site_events`` as a stream into a day-partitioned table in the shared
     scratch space and return the ingested documents once all input is processed."""
     work = scratch_dir(spark, "event_ingest")
-    query = T1.stream_event_ingest(table_stream(spark, tables_dir, M.EVENTS), f"{work}/events", f"{work}/checkpoint")
-    query.awaitTermination()
-    return T1.read_ingested_events(spark, f"{work}/events")
+    events = table_stream(spark, tables_dir, M.EVENTS)
+    T1.stream_event_ingest(events, f"{work}/events", f"{work}/checkpoint").awaitTermination()
+    return T1.read_ingested_events(spark, f"{work}/events", events.schema)
 
 
 def stream_review_summary(spark: SparkSession, tables_dir: str) -> DataFrame:

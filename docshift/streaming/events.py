@@ -15,6 +15,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
+from pyspark.sql.types import StructType
 
 from docshift.operators.documents import event_documents
 from docshift.sources.csv import path_exists
@@ -35,8 +36,9 @@ def append_new_events(batch: DataFrame, target: str) -> None:
             touched = F.col("day").isin([d for d in days if d is not None])
             if None in days:
                 touched = touched | F.col("day").isNull()
-            stored = spark.read.parquet(target).where(touched).select("event_id", "day")
-            fresh = docs.join(stored, ["event_id", "day"], "left_anti")
+            stored = spark.read.parquet(target).where(touched).select(F.col("event_id").alias("stored_id"), F.col("day").alias("stored_day"))
+            same = F.col("event_id").eqNullSafe(F.col("stored_id")) & F.col("day").eqNullSafe(F.col("stored_day"))
+            fresh = docs.join(stored, same, "left_anti")
         write_event_time_series(fresh.drop("day"), target, mode="append")
     finally:
         docs.unpersist()
@@ -55,6 +57,12 @@ def stream_event_ingest(events: DataFrame, target: str, checkpoint: str,
     return writer.start()
 
 
-def read_ingested_events(spark: SparkSession, target: str) -> DataFrame:
-    """The ingested event documents (the day partition column dropped)."""
+def read_ingested_events(spark: SparkSession, target: str, schema: StructType) -> DataFrame:
+    """The ingested event documents (the day partition column dropped).
+
+    ``schema`` is that of the raw events: where none has come yet, nothing is stored, and
+    the result is empty.
+    """
+    if not path_exists(spark, target):
+        return event_documents(spark.createDataFrame([], schema))
     return spark.read.parquet(target).drop("day")

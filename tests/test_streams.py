@@ -9,6 +9,7 @@ from collections import defaultdict
 
 import pyarrow.parquet as pq
 import pytest
+from pyspark.sql import functions as F
 
 from docshift.operators.documents import event_documents
 from docshift.streaming import changes as CH
@@ -53,11 +54,23 @@ def test_event_ingest_survives_restarts_and_redelivery(spark, folder_name, sf001
     EV.stream_event_ingest(_stream(spark, inbox, schema), target, checkpoint).awaitTermination()
     EV.stream_event_ingest(_stream(spark, inbox, schema), target, checkpoint).awaitTermination()
 
-    got = sorted(map(_event_key, EV.read_ingested_events(spark, target).collect()), key=repr)
+    got = sorted(map(_event_key, EV.read_ingested_events(spark, target, schema).collect()), key=repr)
     want = sorted(
         map(_event_key, event_documents(spark.read.parquet(source)).dropDuplicates(["event_id"]).collect()), key=repr
     )
     assert got == want
+
+
+def test_event_ingest_of_nothing_and_of_events_without_a_time(spark, odd, tmp_path):
+    events = spark.read.parquet(os.path.join(odd, "site_events.parquet"))
+    target = f"{tmp_path}/events"
+    assert EV.read_ingested_events(spark, target, events.schema).count() == 0
+    batch = events.limit(3).withColumn("timestamp", F.lit(None).cast(events.schema["timestamp"].dataType))
+    for _ in range(2):
+        EV.append_new_events(batch, target)
+    stored = EV.read_ingested_events(spark, target, events.schema)
+    assert stored.count() == batch.select("id").distinct().count()
+    assert stored.columns == event_documents(events).columns
     assert all(d.startswith("day=") for d in os.listdir(target) if not d.startswith(("_", ".")))
 
 
