@@ -181,7 +181,7 @@ def conform_order_items(items: DataFrame, orders: DataFrame, products: DataFrame
 
 
 def conform_reviews(reviews: DataFrame, orders: DataFrame, lines_with_raw_keys: DataFrame,
-                    users: DataFrame, products: DataFrame) -> DataFrame:
+                    users: DataFrame, products: DataFrame, keep_raw_keys: bool = False) -> DataFrame:
     """Canonical reviews linked through their order: the order's user and the product
     of its lowest-numbered kept item (repeatable draws when either is missing), the
     score truncated and clamped to 1..5 (3 when missing), the comment ('No comment'
@@ -206,9 +206,12 @@ def conform_reviews(reviews: DataFrame, orders: DataFrame, lines_with_raw_keys:
     score = F.coalesce(F.col("review_score"), F.lit(3.0)).cast("int")
     text = F.col("review_creation_date")
     dated = text.rlike(r"^\d{4}-\d{2}-\d{2}[ T]\d{2}:\d{2}:\d{2}") & parse_date_text(F.substring(text, 1, 10)).isNotNull()
+    # A review id may stand on several orders, so only the whole row names a review.
+    raw_key = [F.sha2(F.to_json(F.struct(*reviews.columns)), 256).alias("raw_review")] if keep_raw_keys else []
     return (
         with_single_row(numbered.join(order_users, "order_id", "left").join(first_items, "order_id", "left"), sizes)
         .select(
+            *raw_key,
             "id",
             F.coalesce(F.col("_user"), draw("review_user", "_users")).cast("long").alias("user_id"),
             F.coalesce(F.col("_product"), draw("review_product", "_products")).cast("long").alias("product_id"),

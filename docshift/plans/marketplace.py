@@ -7,8 +7,9 @@ from pyspark.sql import functions as F
 
 from docshift import model as M
 from docshift.operators import conform as E
+from docshift.operators import merge as G
 from docshift.session import scratch_dir
-from docshift.sources.catalog import read_table, table_path
+from docshift.sources.catalog import read_catalog, read_table, table_path
 from docshift.sources.csv import require_paths
 
 
@@ -36,19 +37,19 @@ def conform_orders(spark: SparkSession, tables_dir: str) -> DataFrame:
     return E.conform_orders(_raw(spark, tables_dir, "mkt_orders"), users)
 
 
-def _conformed(spark: SparkSession, tables_dir: str) -> dict[str, DataFrame]:
+def _conformed(spark: SparkSession, tables_dir: str, keep_raw_keys: bool = False) -> dict[str, DataFrame]:
     users = E.conform_users(_raw(spark, tables_dir, "mkt_customers"))
     products = E.conform_products(_raw(spark, tables_dir, "mkt_products"))
     orders = E.conform_orders(_raw(spark, tables_dir, "mkt_orders"), users)
     lines, rejected = E.conform_order_items(
         _raw(spark, tables_dir, "mkt_order_items"), orders, products, keep_raw_keys=True
     )
-    reviews = E.conform_reviews(_raw(spark, tables_dir, "mkt_reviews"), orders, lines, users, products)
+    reviews = E.conform_reviews(_raw(spark, tables_dir, "mkt_reviews"), orders, lines, users, products, keep_raw_keys)
     return {
         "users": users,
         "products": products,
         "orders": orders,
-        "order_items": lines.drop("raw_order_id", "raw_item_number"),
+        "order_items": lines if keep_raw_keys else lines.drop("raw_order_id", "raw_item_number"),
         "reviews": reviews,
         "_rejected_items": rejected,
     }
@@ -121,6 +122,41 @@ def marketplace_import(spark: SparkSession, tables_dir: str) -> DataFrame:
     return import_marketplace(spark, tables_dir, scratch_dir(spark, "marketplace_import"))
 
 
+def merge_export(spark: SparkSession, shop_dir: str, raw_dir: str, target: str, known: DataFrame | None = None) -> DataFrame:
+    """Append the raw export of ``raw_dir`` to the shop tables of ``shop_dir``.
+
+    ``target`` gets the five merged tables and ``keys``, the map of every raw key to its
+    id.  Pass that map as ``known`` to a later import: rows imported before keep their ids
+    and are not added again.  Returns the map.
+    """
+    shop = read_catalog(spark, shop_dir, M.SHOP_TABLES)
+    merged, keys = G.merge_import(shop, _conformed(spark, raw_dir, keep_raw_keys=True), known)
+    for name, table in merged.items():
+        table.write.parquet(table_path(target, name))
+    keys.write.parquet(f"{target}/keys")
+    return spark.read.parquet(f"{target}/keys")
+
+
+def merge_marketplace_shop(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Merge the marketplace into the shop, in a new folder of the shared scratch space,
+    and list the ids of its customers, products and orders."""
+    keys = merge_export(spark, tables_dir, tables_dir, scratch_dir(spark, "merged-shop"))
+    return keys.where(F.col("table_name").isin("users", "products", "orders"))
+
+
+MERGE_MARKETPLACE_SHOP_SQL = """
+WITH highest AS (
+  SELECT greatest((SELECT max(id) FROM user_accounts), (SELECT max(user_id) FROM purchase_orders), (SELECT max(user_id) FROM product_reviews),
+                  (SELECT max(user_id) FROM site_events), 0) AS users,
+         greatest((SELECT max(id) FROM catalog_products), (SELECT max(product_id) FROM order_lines), (SELECT max(product_id) FROM product_reviews),
+                  (SELECT max(product_id) FROM site_events), 0) AS products,
+         greatest((SELECT max(id) FROM purchase_orders), (SELECT max(order_id) FROM order_lines), 0) AS orders
+)
+SELECT 'users' AS table_name, customer_id AS raw_key, CAST(row_number() OVER (ORDER BY customer_id) + users AS BIGINT) AS id FROM mkt_customers, highest
+UNION ALL SELECT 'products', product_id, row_number() OVER (ORDER BY product_id) + products FROM mkt_products, highest
+UNION ALL SELECT 'orders', order_id, row_number() OVER (ORDER BY order_id) + orders FROM mkt_orders, highest
+"""
+
 # Reference SQL for the jobs above whose every value is fixed by the source rows.
 ASSIGN_SURROGATE_KEYS_SQL = """
 WITH n AS (SELECT customer_unique_id, row_number() OVER (ORDER BY customer_id) AS id FROM mkt_customers)

@@ -14,6 +14,7 @@ CASES = {
     "load_valid_customers": (customers.load_valid_customers, customers.LOAD_VALID_CUSTOMERS_SQL),
     "snapshot_staleness": (customers.snapshot_staleness, customers.SNAPSHOT_STALENESS_SQL),
     "page_customer_documents": (customers.page_customer_documents, customers.PAGE_CUSTOMER_DOCUMENTS_SQL),
+    "merge_marketplace_shop": (marketplace.merge_marketplace_shop, marketplace.MERGE_MARKETPLACE_SHOP_SQL),
     "product_funnel": (shop.product_funnel, shop.PRODUCT_FUNNEL_SQL),
     "table_access": (workload.table_access, workload.TABLE_ACCESS_SQL),
     "join_pairs": (workload.join_pairs, workload.JOIN_PAIRS_SQL),
