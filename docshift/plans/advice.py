@@ -9,6 +9,7 @@ from docshift import model as M
 from docshift.functions.expressions import with_single_row
 from docshift.operators import cost as C
 from docshift.operators import design as A
+from docshift.operators import designs as X
 from docshift.operators import profile as P
 from docshift.operators import workload as W
 from docshift.session import scratch_dir
@@ -153,3 +154,9 @@ SELECT CAST(days AS INTEGER) AS days,
        round(floor(CAST(r * 30 AS DOUBLE) / days) * 2.5 * 0.10 / (1024.0 * 1024.0), 4) AS egress_gb
 FROM s
 """
+
+
+def compare_designs(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Price the logged workload under every document design, beside the advised one."""
+    tables = _shop(spark, tables_dir)
+    return X.compare_designs(tables, _log(spark, tables_dir), _decisions(tables))
