@@ -30,14 +30,23 @@ def latest_changes(log: DataFrame, key: str, columns: list[str]) -> DataFrame:
     return newest.select("id", "row.*")
 
 
-def shop_changes(user_log: DataFrame, product_log: DataFrame, order_log: DataFrame, tables: Mapping[str, DataFrame]) -> dict[str, DataFrame]:
-    """The newest change of every changed row, by table.
+def order_changes(log: DataFrame, tables: Mapping[str, DataFrame]) -> dict[str, DataFrame]:
+    """The newest change of every changed order and line, by table.
 
-    Orders and their lines share a log; entries of lines have a ``line_id``.
+    Both share a log; entries of lines have a ``line_id``.
     """
-    of_line = F.col("line_id").isNotNull()
-    logs = {M.USERS: (user_log, "id"), M.PRODUCTS: (product_log, "id"), M.ORDERS: (order_log.where(~of_line), "order_id"), M.LINES: (order_log.where(of_line), "line_id")}
-    return {name: latest_changes(log, key, [c for c in tables[name].columns if c != "id"]) for name, (log, key) in logs.items()}
+    columns = lambda name: [c for c in tables[name].columns if c != "id"]
+    return {
+        M.ORDERS: latest_changes(log.where("line_id is null"), "order_id", columns(M.ORDERS)),
+        M.LINES: latest_changes(log.where("line_id is not null"), "line_id", columns(M.LINES)),
+    }
+
+
+def shop_changes(user_log: DataFrame, product_log: DataFrame, order_log: DataFrame, tables: Mapping[str, DataFrame]) -> dict[str, DataFrame]:
+    """The newest change of every changed row, by table."""
+    logs = {M.USERS: user_log, M.PRODUCTS: product_log}
+    changes = {name: latest_changes(log, "id", [c for c in tables[name].columns if c != "id"]) for name, log in logs.items()}
+    return changes | order_changes(order_log, tables)
 
 
 def apply_changes(table: DataFrame, changes: DataFrame) -> DataFrame:

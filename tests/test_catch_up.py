@@ -78,3 +78,17 @@ def test_written_documents_and_stale_entries(spark, tmp_path):
     read = lambda folder: [json.loads(r.value) for r in spark.read.text(f"{tmp_path}/{folder}").collect()]
     assert read("users/deletes") == [{"user_id": 2}]
     assert read("users/upserts")[0]["name"] == "Cy" and read("reviews/upserts")[0]["product_snapshot"]["name"] == "Lamp"
+
+
+def test_streamed_order_changes_equal_one_batch(spark, sf001, tmp_path):
+    tables = read_catalog(spark, sf001, cutover.DOCUMENT_TABLES)
+    log = read_table(spark, sf001, "order_changes")
+    inbox, rows = f"{tmp_path}/inbox", lambda df: sorted(repr(r) for r in df.collect())
+    stream = lambda: spark.readStream.schema(log.schema).option("maxFilesPerTrigger", 1).option("recursiveFileLookup", True).parquet(inbox)
+    # The newest changes come first, and some again after a restart.
+    log.where("seq % 3 = 0 or op = 'delete'").repartition(2).write.parquet(f"{inbox}/first")
+    cutover.sync_orders(spark, tables, stream(), str(tmp_path))
+    log.where("seq % 3 > 0").write.parquet(f"{inbox}/second")
+    log.where("op = 'delete'").write.parquet(f"{inbox}/third")
+    streamed = cutover.sync_orders(spark, tables, stream(), str(tmp_path))
+    assert rows(streamed) == rows(catch_up.changed_documents(tables, catch_up.order_changes(log, tables))["users"]) != []
