@@ -39,8 +39,7 @@ START = np.array([-3.0, *KINDS.values()])
 
 #: Labelled texts of either class that are read for training.
 TRAINING_TEXTS = 5_000
-#: Most learned words and beginnings; letters of a beginning.
-LEARNED = 5_000
+#: Letters of a learned beginning of words.
 STEMS = range(4, 9)
 #: Learned words are this much more frequent in toxic texts, on a log scale: as measured,
 #: and still after two standard errors.
@@ -169,7 +168,8 @@ def fit(docs: DataFrame, labels: DataFrame, doc_id: str = "doc_id", text: str =
     ratio = F.log(toxic / (n[1] + 1)) - F.log(clean / (n[0] + 1))
     excess = ratio - 2 * F.sqrt(1 / clean + 1 / toxic)
     strong = terms.withColumn("excess", excess).where((ratio >= RATIO) & (F.col("excess") >= SURE_RATIO))
-    learned = {r.term: r.excess for r in strong.orderBy(F.desc("excess"), "term").limit(LEARNED).collect()}
+    # No more than the words of the sample, whose size is bounded.
+    learned = {r.term: r.excess for r in strong.collect()}
     model = Model({t: w for t, w in learned.items() if t[-1] != "*"}, {t[:-1]: w for t, w in learned.items() if t[-1] == "*"})
 
     rows = sample.select("toxic", clause_strengths(F.col("text"), model).alias("x")).collect()
