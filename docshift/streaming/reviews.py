@@ -2,10 +2,14 @@
 
 A streaming aggregation keeps one state row per product (rating sum and count,
 review count, newest date) in the checkpointed state store; there is no watermark,
-so late reviews still count.  Each micro-batch's updated rows are written to their
-own ``batch_id=<n>`` folder with overwrite, so a batch replayed after a restart
-replaces its own output instead of adding to it; readers take each product's row
-from the latest batch.
+so late reviews still count.  Every stored row holds a product's totals and the batch
+they are from, and readers take each product's row of the latest batch.
+
+Storage stays near one row per product.  Batches write in turn to ``FOLD_EVERY``
+folders, each overwriting the one written that many batches ago; before that comes
+round, all rows so far have been folded into a full summary.  Two full summaries take
+turns too, so a batch that stops halfway leaves a complete one, and a batch replayed
+after a restart writes the same rows to the same place.
 """
 
 from __future__ import annotations
@@ -14,6 +18,10 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
+#: Batches between two full summaries.
+FOLD_EVERY = 20
+_TOTALS = ["rating_sum", "rating_count", "total_reviews", "last_updated"]
+
 
 def review_summary_updates(reviews: DataFrame) -> DataFrame:
     """The streaming per-product aggregate."""
@@ -29,17 +37,36 @@ def review_summary_updates(reviews: DataFrame) -> DataFrame:
     )
 
 
-def _write_batch(batch: DataFrame, batch_id: int, target: str) -> None:
-    batch.write.mode("overwrite").parquet(f"{target}/batch_id={batch_id}")
+def latest_totals(stored: DataFrame) -> DataFrame:
+    """Each product's row of its latest batch."""
+    last = stored.groupBy("product_id").agg(F.max_by(F.struct("batch_id", *_TOTALS), "batch_id").alias("s"))
+    return last.select("product_id", "s.*")
+
+
+def write_summary_batch(batch: DataFrame, batch_id: int, target: str, fold_every: int = FOLD_EVERY) -> None:
+    """Store one batch of updated totals; every ``fold_every``-th also writes a full summary."""
+    rows = batch.select("product_id", F.lit(batch_id).cast("long").alias("batch_id"), *_TOTALS)
+    rows.write.mode("overwrite").parquet(f"{target}/part=batch-{batch_id % fold_every}")
+    if (batch_id + 1) % fold_every == 0:
+        fold = batch_id // fold_every
+        parts = [f"{target}/part=batch-{i}" for i in range(fold_every)]
+        if fold:
+            parts.append(f"{target}/part=full-{(fold - 1) % 2}")
+        stored = batch.sparkSession.read.schema(rows.schema).parquet(*parts)
+        latest_totals(stored).write.mode("overwrite").parquet(f"{target}/part=full-{fold % 2}")
 
 
 def stream_review_summary(reviews: DataFrame, target: str, checkpoint: str,
-                          available_now: bool = True, processing_time: str | None = None) -> StreamingQuery:
-    """Start maintaining review summaries of a streaming DataFrame of reviews."""
+                          available_now: bool = True, processing_time: str | None = None,
+                          fold_every: int = FOLD_EVERY) -> StreamingQuery:
+    """Start maintaining review summaries of a streaming DataFrame of reviews.
+
+    ``fold_every`` must stay the same for one ``target``.
+    """
     writer = (
         review_summary_updates(reviews)
         .writeStream.outputMode("update")
-        .foreachBatch(lambda batch, batch_id: _write_batch(batch, batch_id, target))
+        .foreachBatch(lambda batch, batch_id: write_summary_batch(batch, batch_id, target, fold_every))
         .option("checkpointLocation", checkpoint)
     )
     writer = writer.trigger(availableNow=True) if available_now else writer.trigger(
@@ -50,16 +77,11 @@ def stream_review_summary(reviews: DataFrame, target: str, checkpoint: str,
 
 def read_review_summary(spark: SparkSession, target: str) -> DataFrame:
     """Current summary per product: the row of its latest batch."""
-    latest = (
-        spark.read.parquet(target)
-        .groupBy("product_id")
-        .agg(F.max_by(F.struct("rating_sum", "rating_count", "total_reviews", "last_updated"), "batch_id").alias("s"))
-    )
-    return latest.select(
+    return latest_totals(spark.read.parquet(target)).select(
         "product_id",
-        F.when(F.col("s.rating_count") > 0, F.col("s.rating_sum") / F.col("s.rating_count"))
+        F.when(F.col("rating_count") > 0, F.col("rating_sum") / F.col("rating_count"))
         .cast("double")
         .alias("avg_rating"),
-        F.col("s.total_reviews").cast("long").alias("total_reviews"),
-        F.col("s.last_updated").alias("last_updated"),
+        F.col("total_reviews").cast("long").alias("total_reviews"),
+        "last_updated",
     )

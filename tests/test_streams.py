@@ -115,6 +115,20 @@ def test_review_summary_equals_batch_after_restart(spark, folder_name, sf001, od
         assert got[k][0] == pytest.approx(avg), k
 
 
+def test_review_summary_storage_stays_small(spark):
+    target = os.path.join(tempfile.mkdtemp(prefix="summary-"), "summary")
+    schema = "product_id long, rating_sum long, rating_count long, total_reviews long, last_updated timestamp_ntz"
+    want = {}
+    for batch_id in range(11):
+        # Made-up totals: batch n updates products n and n + 1 of five.
+        rows = [(p % 5, 4 * batch_id, batch_id, batch_id + 1, None) for p in (batch_id, batch_id + 1)]
+        want |= {r[0]: r[3] for r in rows}
+        for _ in range(2):  # the second time is a replay after a restart
+            RV.write_summary_batch(spark.createDataFrame(rows, schema), batch_id, target, fold_every=3)
+            assert {r.product_id: r.total_reviews for r in RV.read_review_summary(spark, target).collect()} == want
+    assert spark.read.parquet(target).count() <= 2 * 5 + 3 * 2
+
+
 SNAPSHOT = [(1, "pending", 10.0), (2, "pending", 20.0), (3, "shipped", 30.0), (4, "pending", 40.0)]
 # Made-up change feed: key 1 changes twice (higher sequence listed first), key 2 is
 # deleted and then gets a stale update, key 5 is inserted, key 4 is deleted and
