@@ -11,6 +11,7 @@ children keep an empty array, never null and never a placeholder element.
 from __future__ import annotations
 
 import datetime as dt
+from dataclasses import dataclass
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -70,6 +71,10 @@ def embed_order_items(orders: DataFrame, lines: DataFrame, products: DataFrame)
     ).select("order_id", "user_id", "status", "total_amount", "created_at", "items")
 
 
+#: Fields of an order inside a user document; arrays are sorted by the first.
+ORDER_FIELDS = ["order_id", "status", "total_amount", "created_at", "items"]
+
+
 def user_documents(
     users: DataFrame, orders: DataFrame, lines: DataFrame, products: DataFrame
 ) -> DataFrame:
@@ -88,8 +93,47 @@ def user_documents(
         nested_orders,
         "user_id",
         "orders",
-        ["order_id", "status", "total_amount", "created_at", "items"],
+        ORDER_FIELDS,
+    )
+
+
+@dataclass(frozen=True)
+class SplitDocuments:
+    """Documents whose long array ``field`` is kept apart from their other fields.
+
+    ``documents`` has one row per document without the array, ``pieces`` any number of
+    rows per ``key``, each with a part of it.  Whatever adds up over an array's elements
+    can be measured on the pieces, so no task ever holds a very long array.
+    """
+
+    documents: DataFrame
+    pieces: DataFrame
+    key: str
+    field: str
+
+
+def holder(collection: DataFrame | SplitDocuments, path: str) -> DataFrame:
+    """The frame in which the field at a dotted path of the collection lies."""
+    if isinstance(collection, SplitDocuments):
+        return collection.pieces if path.split(".")[0] == collection.field else collection.documents
+    return collection
+
+
+def split_user_orders(
+    users: DataFrame, orders: DataFrame, lines: DataFrame, products: DataFrame, span: int = 1000
+) -> SplitDocuments:
+    """User documents with their ``orders`` in pieces, one per user and range of ``span``
+    order ids, so that no array grows past ``span`` orders however many a user has.
+
+    Users without orders have no piece.
+    """
+    base = users.select(F.col("id").alias("user_id"), "name", "email", "country", "age", "created_at")
+    nested = embed_order_items(orders.join(base, "user_id", "left_semi"), lines, products)
+    first_id = F.col("order_id") - F.pmod("order_id", F.lit(span))
+    pieces = nested.groupBy("user_id", first_id.alias("piece")).agg(
+        F.sort_array(F.collect_list(F.struct(*ORDER_FIELDS))).alias("orders")
     )
+    return SplitDocuments(base, pieces.select("user_id", "orders"), "user_id", "orders")
 
 
 def summarize_user_documents(user_docs: DataFrame) -> DataFrame:
@@ -202,7 +246,8 @@ def event_documents(events: DataFrame) -> DataFrame:
 
 
 def flatten_order_items(user_docs: DataFrame) -> DataFrame:
-    """The flat order-item collection, read back out of ``orders[].items[]``."""
+    """The flat order-item collection, read back out of ``orders[].items[]`` of whole
+    documents or of their pieces."""
     return (
         user_docs.select(F.explode("orders").alias("o"))
         .select(F.col("o.order_id").alias("order_id"), F.explode("o.items").alias("i"))

@@ -181,7 +181,10 @@ def top_rated_products(product_docs: DataFrame, k: int = 10) -> DataFrame:
 
 
 def find_embedded_order(user_docs: DataFrame, order_ids: Iterable) -> DataFrame:
-    """Orders found by id inside the users' ``orders`` arrays, with the holding user."""
+    """Orders found by id inside the users' ``orders`` arrays, with the holding user.
+
+    A user's orders may be spread over several rows.
+    """
     ids = _keys(order_ids)
     return (
         user_docs.select("user_id", F.explode(F.filter("orders", lambda o: o["order_id"].isin(ids))).alias("o"))
@@ -196,9 +199,10 @@ def find_embedded_order(user_docs: DataFrame, order_ids: Iterable) -> DataFrame:
 
 
 def buyers_of_product(user_docs: DataFrame, product_id: int) -> DataFrame:
-    """Users with the product in any item of any order, each once."""
+    """Users with the product in any item of any order, each once, also where a user's
+    orders are spread over several rows."""
     bought = F.exists("orders", lambda o: F.exists(o["items"], lambda i: i["product_id"] == F.lit(product_id)))
-    return user_docs.where(bought).select("user_id")
+    return user_docs.where(bought).select("user_id").distinct()
 
 
 def append_rows(existing_path: str, new_rows: DataFrame) -> DataFrame:

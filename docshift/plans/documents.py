@@ -25,16 +25,27 @@ def build_user_documents(spark: SparkSession, tables_dir: str) -> DataFrame:
     return D.user_documents(users, orders, lines, products)
 
 
+def split_user_orders(spark: SparkSession, tables_dir: str) -> D.SplitDocuments:
+    """User documents with their orders in pieces, for jobs that return no whole document."""
+    users, orders, lines, products = _shop(spark, tables_dir, M.USERS, M.ORDERS, M.LINES, M.PRODUCTS)
+    return D.split_user_orders(users, orders, lines, products)
+
+
 def collections(spark: SparkSession, tables_dir: str) -> dict[str, DataFrame]:
     """The five document collections, keyed by collection name."""
+    return split_collections(spark, tables_dir) | {"users": build_user_documents(spark, tables_dir)}
+
+
+def split_collections(spark: SparkSession, tables_dir: str) -> dict[str, DataFrame | D.SplitDocuments]:
+    """The five collections for measuring, the users' orders in pieces."""
     users, products, orders, lines, reviews, events = _shop(spark, tables_dir, *M.SHOP_TABLES)
-    user_docs = D.user_documents(users, orders, lines, products)
+    user_docs = D.split_user_orders(users, orders, lines, products)
     return {
         "users": user_docs,
         "products": D.product_documents(products, reviews),
         "reviews": D.review_documents(reviews, products, users),
         "events": D.event_documents(events),
-        "order_items_analytics": D.flatten_order_items(user_docs),
+        "order_items_analytics": D.flatten_order_items(user_docs.pieces),
     }
 
 
@@ -64,7 +75,7 @@ def event_documents(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 
 def flatten_order_items(spark: SparkSession, tables_dir: str) -> DataFrame:
-    return D.flatten_order_items(build_user_documents(spark, tables_dir))
+    return D.flatten_order_items(split_user_orders(spark, tables_dir).pieces)
 
 
 def split_overflow(spark: SparkSession, tables_dir: str, limit: int = 100) -> DataFrame:
@@ -82,7 +93,7 @@ def expire_events(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 
 def validate_documents(spark: SparkSession, tables_dir: str) -> DataFrame:
-    return C.validate_collections(collections(spark, tables_dir))
+    return C.validate_collections(split_collections(spark, tables_dir))
 
 
 def check_unique_keys(spark: SparkSession, tables_dir: str) -> DataFrame:
@@ -101,14 +112,14 @@ def reconcile_counts(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Compare source and embedded counts; the lost source rows are written to the shared
     scratch folder."""
     users, orders, lines, products = _shop(spark, tables_dir, M.USERS, M.ORDERS, M.LINES, M.PRODUCTS)
-    user_docs = D.user_documents(users, orders, lines, products)
+    user_docs = D.split_user_orders(users, orders, lines, products)
     summary, lost = C.reconcile_counts(users, orders, lines, user_docs)
     lost.write.parquet(scratch_dir(spark, "lost-rows"))
     return summary
 
 
 def document_size_stats(spark: SparkSession, tables_dir: str) -> DataFrame:
-    return C.document_size_stats(collections(spark, tables_dir))
+    return C.document_size_stats(split_collections(spark, tables_dir))
 
 
 def infer_document_schema(spark: SparkSession, tables_dir: str) -> DataFrame:
@@ -116,7 +127,7 @@ def infer_document_schema(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 
 def index_key_stats(spark: SparkSession, tables_dir: str) -> DataFrame:
-    return C.index_key_stats(collections(spark, tables_dir), C.RECOMMENDED_INDEXES)
+    return C.index_key_stats(split_collections(spark, tables_dir), C.RECOMMENDED_INDEXES)
 
 
 def write_document_json_lines(spark: SparkSession, tables_dir: str) -> DataFrame:

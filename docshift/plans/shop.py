@@ -10,7 +10,7 @@ from docshift import model as M
 from docshift.operators import documents as D
 from docshift.operators import funnel
 from docshift.operators import shop as S
-from docshift.plans.documents import build_user_documents
+from docshift.plans.documents import split_user_orders
 from docshift.sources.catalog import read_table
 
 # Key batches of the point and one-to-many lookups; the last id matches nothing.
@@ -96,11 +96,11 @@ def top_rated_products(spark: SparkSession, tables_dir: str, k: int = 10) -> Dat
 
 
 def find_embedded_order(spark: SparkSession, tables_dir: str) -> DataFrame:
-    return S.find_embedded_order(build_user_documents(spark, tables_dir), EMBEDDED_ORDER_IDS)
+    return S.find_embedded_order(split_user_orders(spark, tables_dir).pieces, EMBEDDED_ORDER_IDS)
 
 
 def buyers_of_product(spark: SparkSession, tables_dir: str, product_id: int = 5) -> DataFrame:
-    return S.buyers_of_product(build_user_documents(spark, tables_dir), product_id)
+    return S.buyers_of_product(split_user_orders(spark, tables_dir).pieces, product_id)
 
 
 # Reference SQL for the jobs above, over the shop tables as views of the same names.

@@ -15,9 +15,13 @@ import pytest
 
 from docshift import model as M
 from docshift.operators import checks as C
+from docshift.operators import documents as D
+from docshift.operators import shop as S
 from docshift.plans import documents as jobs
 from docshift.sources import documents as out
 
+from tests.conftest import normalized
+
 
 @pytest.fixture(scope="module", params=["sf0.01", "odd"])
 def built(request, spark, sf001, odd):
@@ -216,3 +220,31 @@ def test_infer_document_schema_matches_brute_force(built):
         elif r["bson_type"] == "string":
             assert len(set(present)) > 20, key
         assert (r["example"] is None) == (not present), key
+
+
+def test_split_documents_measure_like_whole_ones(spark, built):
+    folder, cols, docs = built
+    split = jobs.split_collections(spark, folder)
+    assert normalized(C.validate_collections(split).collect()) == normalized(C.validate_collections(cols).collect())
+    sizes = lambda some: normalized(C.json_sizes(some["users"]).collect())
+    assert sizes(split) == sizes(cols)
+    indexes = [i for i in C.RECOMMENDED_INDEXES if i[0] in ("users", "order_items_analytics")]
+    assert normalized(C.index_key_stats(split, indexes).collect()) == normalized(C.index_key_stats(cols, indexes).collect())
+
+
+def test_a_user_with_many_orders_is_split(spark):
+    when = dt.datetime(2024, 1, 1)
+    users = spark.createDataFrame([(1, "a", "a@x", "DE", 30, when), (2, "b", "b@x", "DE", 30, when)],
+                                  "id long, name string, email string, country string, age int, created_at timestamp_ntz")
+    orders = spark.createDataFrame([(i, 1, "pending", 1.0, when) for i in range(1, 3501)] + [(4000, 9, "pending", 1.0, when)],
+                                   "id long, user_id long, status string, total_amount double, created_at timestamp_ntz")
+    lines = spark.createDataFrame([(i, i, 5, 1, 1.0, 1.0) for i in range(1, 4001)],
+                                  "id long, order_id long, product_id long, quantity int, unit_price double, subtotal double")
+    products = spark.createDataFrame([(5, "tea")], "id long, name string")
+    split = D.split_user_orders(users, orders, lines, products)
+    assert sorted(len(r.orders) for r in split.pieces.collect()) == [501, 999, 1000, 1000]
+    assert [r.user_id for r in S.buyers_of_product(split.pieces, 5).collect()] == [1]
+    assert sorted(r.order_id for r in S.find_embedded_order(split.pieces, [1, 3500, 4000]).collect()) == [1, 3500]
+    assert D.flatten_order_items(split.pieces).count() == 3500
+    whole = D.user_documents(users, orders, lines, products)
+    assert normalized(C.json_sizes(split).collect()) == normalized(C.json_sizes(whole).collect())
