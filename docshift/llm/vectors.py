@@ -16,6 +16,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
+from docshift.llm.sampling import lowest_hashes
 from docshift.llm.words import ragged
 
 #: Bits of a code at least, and of one substring.
@@ -112,7 +113,7 @@ def nearest_neighbours(
     usable = usable.where(F.size("v") == dims)
     asked = own(queries).where(F.col("vec_id").isNotNull() & F.col("v").isNotNull() & sound & (F.size("v") == dims))
 
-    picked = usable.orderBy(F.xxhash64("vec_id"), "vec_id").limit(SAMPLE).select("v").collect()
+    picked = lowest_hashes(usable, F.col("vec_id"), SAMPLE).select("v").collect()
     coder = Coder.learn(np.array([r.v for r in picked]), k)
     shards, blocks = -(-total // VECTORS_IN_CELL), max(1, -(-asked.count() // QUERIES_IN_CELL))
 

@@ -248,6 +248,39 @@ def test_wrapped_licenses_are_named(spark, license_model):
     assert {r.text: [(n.line, n.family) for n in r.found] for r in rows.collect()} == texts
 
 
+def test_license_families_are_told_apart(spark, license_model):
+    header = (
+        "This {} is free software; you can redistribute it and/or\nmodify it under the terms of the GNU {} General Public\n"
+        "License as published by the Free Software Foundation"
+    )
+    commons = "This work is licensed under a Creative Commons Attribution{} 4.0 International License."
+    texts = {
+        header.format("library", "Lesser"): ["LGPL"],
+        header.format("program", "Affero"): ["AGPL"],
+        commons.format(""): ["CC-BY"],
+        commons.format("-ShareAlike"): ["CC-BY-SA"],
+        commons.format("-NonCommercial-NoDerivatives"): ["CC-BY-NC-ND"],
+        "Licensed under CC BY-NC-SA 4.0": ["CC-BY-NC-SA"],
+        "Licensed under CC BY-NC 3.0": ["CC-BY-NC"],
+        "Licensed under CC BY 4.0.": ["CC-BY"],
+        "Permission to use, copy, modify, and/or distribute this software for any\npurpose with or without fee is hereby granted": ["ISC"],
+        "This program and the accompanying materials are made available under the\nterms of the Eclipse Public License 2.0": ["EPL"],
+        "You may not use this file except in compliance with the Apache License, Version 2.0.": ["Apache-2.0"],
+        "// SPDX-License-Identifier: Apache-2.0": ["Apache-2.0"],
+        "# SPDX-License-Identifier: MIT": ["MIT"],
+        "SPDX-License-Identifier: LGPL-2.1-or-later\nint x;": ["LGPL"],
+        "SPDX-License-Identifier: GPL-2.0-only": ["GPL"],
+        "SPDX-License-Identifier: Zlib": [],
+        "Not licensed under the MIT license": [],
+        "This work is not licensed under the GNU General Public License, version 3.": [],
+        "This is not a toy. Released under the MIT License.": ["MIT"],
+        "Licensed under the MIT license.\nLicensed under the Apache License, Version 2.0.": ["MIT", "Apache-2.0"],
+    }
+    find = licenses.find_licenses(F.col("text"), license_model)
+    rows = spark.createDataFrame([(t,) for t in texts], "text string").select("text", find.alias("found"))
+    assert {r.text: [n.family for n in r.found] for r in rows.collect()} == texts
+
+
 def test_toxicity_learns_words_and_reads_clauses(spark):
     # Made-up insults: "blorf" marks a text as toxic, nothing else does.
     rng = random.Random(1)
