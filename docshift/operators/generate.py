@@ -9,6 +9,8 @@ needed to keep them valid.
 
 from __future__ import annotations
 
+import math
+
 from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
@@ -30,13 +32,13 @@ EVENT_TYPES = ("page_view", "add_to_cart", "purchase", "search", "login", "logou
 PRODUCT_EVENTS = ("page_view", "add_to_cart", "purchase")
 REVIEW_TEXTS = (
     "My sister borrowed it and never gave it back.",
-    "Two stars for the box, three for what was in it.",
-    "Does one thing and does it quietly.",
-    "The zip caught on the second day.",
-    "Smaller in the hand than on the screen.",
-    "Third one in this house already.",
-    "Came on a Sunday, which was a surprise.",
-    "Fine for the garden, not for the office.",
+    "Came in a dented box, inside all was well.",
+    "Three weeks of daily use and no scratch yet.",
+    "The colour looks paler by daylight.",
+    "Louder than I hoped.",
+    "I bought a second one for the cabin.",
+    "The manual is missing a page.",
+    "Heavier than it looks, yet easy to clean.",
 )
 
 
@@ -94,13 +96,35 @@ def generate_products(spark: SparkSession, n: int, seed: int, schema: T.StructTy
     return conform_to(df, schema)
 
 
-def generate_orders_base(spark: SparkSession, n: int, users: int, seed: int) -> DataFrame:
-    """Orders 1..n without totals: a uniform user 1..users, one of four statuses,
-    created 2022-01-01 plus 0..730 days."""
+def skewed_parent(seed: int, field: str, key: Column, parents: int, largest_share: float) -> Column:
+    """A parent 1..parents of which the first gets about ``largest_share`` of all rows.
+
+    The share of the first k parents is (k / parents) ** a, with ``a`` set so that it is
+    ``largest_share`` for k = 1; a uniform draw is taken back through that curve.
+    """
+    if not 1 / parents <= largest_share < 1:
+        raise ValueError(f"largest_share must lie between 1/{parents} and 1, not {largest_share}")
+    power = math.log(largest_share) / -math.log(parents)
+    draw = hash_draw(seed, field, [key], 1, 1 << 53) / float(1 << 53)
+    return F.greatest(F.ceil(F.pow(draw, F.lit(1 / power)) * parents), F.lit(1)).cast("long")
+
+
+def generate_orders_base(
+    spark: SparkSession, n: int, users: int, seed: int, largest_share: float | None = None
+) -> DataFrame:
+    """Orders 1..n without totals: a user 1..users, one of four statuses, created
+    2022-01-01 plus 0..730 days.
+
+    Users are drawn uniformly, or so that user 1 has about ``largest_share`` of all orders
+    and the others ever fewer, to try jobs out on skewed keys.
+    """
     key = F.col("id")
+    user = hash_draw(seed, "order_user", [key], 1, users)
+    if largest_share is not None and users > 1:
+        user = skewed_parent(seed, "order_user", key, users, largest_share)
     return _ids(spark, n).select(
         "id",
-        hash_draw(seed, "order_user", [key], 1, users).alias("user_id"),
+        user.alias("user_id"),
         _pick(ORDER_STATUSES, seed, "status", key).alias("status"),
         _days_after("2022-01-01", seed, "order_created", key, 730).alias("created_at"),
     )

@@ -126,3 +126,13 @@ def test_small_catalog_caps_lines_per_order(spark):
     for i in items:
         per_order[i["order_id"]].add(i["product_id"])
     assert len(per_order) == 60 and all(1 <= len(p) <= 2 for p in per_order.values())
+
+
+@pytest.mark.parametrize("share", [0.02, 1 / 3, 0.9])
+def test_the_largest_parent_has_the_share_asked_for(spark, share):
+    counts = [r["count"] for r in G.generate_orders_base(spark, 20_000, USERS, 7, share).groupBy("user_id").count().orderBy("user_id").collect()]
+    assert counts[0] == max(counts) == pytest.approx(20_000 * share, rel=0.1)
+    users = G.generate_orders_base(spark, 20_000, USERS, 7, share).agg({"user_id": "max"}).first()[0]
+    assert users <= USERS
+    few, many = (G.generate_orders_base(spark.newSession(), 500, USERS, 7, share).repartition(n) for n in (1, 7))
+    assert _rows(few) == _rows(many)
