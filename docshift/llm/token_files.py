@@ -133,25 +133,66 @@ def write_token_files(docs: DataFrame, path: str, tokenizer: str, end_id: int, d
     ranged.mapInArrow(pack, BLOCKS).write.parquet(path)
 
 
+def _blocks(spark: SparkSession, path: str) -> DataFrame:
+    """The blocks of a token folder, with the count ``first`` of ids in the blocks before."""
+    blocks = spark.read.schema(BLOCKS).parquet(path)
+    # One row per block of two million ids, without the ids.
+    before = Window.orderBy("part", "block").rowsBetween(Window.unboundedPreceding, -1)
+    starts = blocks.select("part", "block", F.coalesce(F.sum("n_tokens").over(before), F.lit(0)).alias("first"))
+    return blocks.join(starts, ["part", "block"])
+
+
+def _bounds(block: dict[str, pa.Scalar]) -> EliasFano:
+    code = (block[name].as_py() for name in ("low_bits", "low", "high", "samples"))
+    return EliasFano(block["n_docs"].as_py() + 1, *code)
+
+
+def read_chosen_documents(path: str, chosen: DataFrame, doc_id: str = "doc_id") -> DataFrame:
+    """The documents of a token folder whose ids stand in ``chosen``, as :func:`read_token_files`
+    returns them.
+
+    Where a document lies comes from the boundary code itself, two numbers a document, so
+    the rest of its block is not decoded.  Ids that are null or not in the folder give no
+    row; an id that several documents share gives them all, once.
+    """
+    blocks = _blocks(chosen.sparkSession, path)
+    wanted = chosen.select(F.col(doc_id).cast("long").alias("doc_id"))
+    places = blocks.select("part", "block", F.posexplode("doc_ids").alias("place", "doc_id")).join(wanted, "doc_id", "left_semi")
+    places = places.groupBy("part", "block").agg(F.sort_array(F.collect_list("place")).alias("places"))
+
+    def pick(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            for row in range(batch.num_rows):
+                block = {name: batch.column(name)[row] for name in batch.schema.names}
+                bounds, first = _bounds(block), block["first"].as_py()
+                ids = np.frombuffer(block["ids"].as_buffer(), dtype=f"<u{block['id_bytes'].as_py()}")
+                found = []
+                for place in block["places"].as_py():
+                    start, end = bounds.select(place), bounds.select(place + 1)
+                    own = ids[start:end].astype("<u4").tobytes()
+                    found.append((block["doc_ids"].values[place].as_py(), first + start, end - start, own))
+                columns = zip(*found, strict=True)
+                types = (pa.int64(), pa.int64(), pa.int64(), pa.binary())
+                yield pa.RecordBatch.from_arrays(
+                    [pa.array(column, kind) for column, kind in zip(columns, types, strict=True)],
+                    names=["doc_id", "start", "n_tokens", "ids"],
+                )
+
+    return blocks.join(places, ["part", "block"]).mapInArrow(pick, DOCUMENTS)
+
+
 def read_token_files(spark: SparkSession, path: str) -> DataFrame:
     """The documents of a token folder.
 
     ``start`` counts the ids of all documents before; ``ids`` are the document's own, as
     unsigned 32-bit little-endian integers.
     """
-    blocks = spark.read.schema(BLOCKS).parquet(path)
-    # One row per block of two million ids, without the ids.
-    before = Window.orderBy("part", "block").rowsBetween(Window.unboundedPreceding, -1)
-    starts = blocks.select("part", "block", F.coalesce(F.sum("n_tokens").over(before), F.lit(0)).alias("first"))
 
     def unpack(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             for row in range(batch.num_rows):
                 value = {name: batch.column(name)[row] for name in batch.schema.names}
-                count = value["n_docs"].as_py()
-                bounds = EliasFano(
-                    count + 1, value["low_bits"].as_py(), value["low"].as_py(), value["high"].as_py(), value["samples"].as_py()
-                ).values()
+                bounds = _bounds(value).values()
                 ids = np.frombuffer(value["ids"].as_buffer(), dtype=f"<u{value['id_bytes'].as_py()}")
                 doc_ids, starts = value["doc_ids"].values, value["first"].as_py() + bounds[:-1]
                 for a, b in together(np.diff(bounds), 1 << 20):
@@ -165,4 +206,4 @@ def read_token_files(spark: SparkSession, path: str) -> DataFrame:
                         names=["doc_id", "start", "n_tokens", "ids"],
                     )
 
-    return blocks.join(starts, ["part", "block"]).mapInArrow(unpack, DOCUMENTS)
+    return _blocks(spark, path).mapInArrow(unpack, DOCUMENTS)

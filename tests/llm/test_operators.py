@@ -86,6 +86,9 @@ def test_token_files_round_trip(spark, docs, rows, nothing, tmp_path):
         assert (got[doc_id].start, got[doc_id].n_tokens) == (start, len(ids))
         assert np.frombuffer(got[doc_id].ids, "<u4").tolist() == ids
         start += len(ids)
+    chosen = spark.createDataFrame([(3,), (20,), (3,), (None,), (10**9,)], "doc_id long")
+    some = token_files.read_chosen_documents(f"{tmp_path}/t", chosen).collect()
+    assert sorted(some, key=lambda r: r.doc_id) == [got[3], got[20]]
     token_files.write_token_files(nothing, f"{tmp_path}/none", path, 2)
     assert token_files.read_token_files(spark, f"{tmp_path}/none").count() == 0
 
