@@ -22,7 +22,7 @@ from pyspark.sql import functions as F
 from tokenizers import Tokenizer
 
 from docshift.llm.elias_fano import EliasFano
-from docshift.llm.words import WordIds, together
+from docshift.llm.words import WordIds, release_memory, together
 
 #: A block closes once it holds this many ids; a document is never split.
 BLOCK_IDS = 2 << 20
@@ -127,6 +127,9 @@ def write_token_files(docs: DataFrame, path: str, tokenizer: str, end_id: int, d
                     doc_ids, ids, counts, block = [], [], [], block + 1
         if doc_ids:
             yield _block(part, block, doc_ids, ids, counts, encoder.id_bytes)
+        doc_ids, ids, counts = [], [], []
+        encoder.words.forget()
+        release_memory()
 
     pairs = docs.select(F.col(doc_id).cast("long").alias("doc_id"), F.col(text).alias("text"))
     ranged = pairs.repartitionByRange("doc_id").sortWithinPartitions("doc_id", "text")
