@@ -28,6 +28,8 @@ from docshift.llm.words import WordIds, release_memory, together
 BLOCK_IDS = 2 << 20
 #: Distinct words that a task remembers before it starts afresh.
 REMEMBERED = 1_000_000
+#: Words encoded as one text; the library needs some hundred bytes for each.
+LEARNED_TOGETHER = 20_000
 
 BLOCKS = (
     "part int, block int, n_docs long, n_tokens long, doc_ids array<bigint>, id_bytes int, ids binary, "
@@ -53,6 +55,12 @@ class WordTokenizer:
         self.words = WordIds(self._learn, REMEMBERED)
 
     def _learn(self, words: list[bytes]) -> tuple[np.ndarray, np.ndarray]:
+        """Ids of distinct words, one word after the other, and how many each has."""
+        parts = [self._learn_some(words[i : i + LEARNED_TOGETHER]) for i in range(0, len(words), LEARNED_TOGETHER)]
+        ids, counts = zip(*parts, strict=True)
+        return np.concatenate(ids), np.concatenate(counts)
+
+    def _learn_some(self, words: list[bytes]) -> tuple[np.ndarray, np.ndarray]:
         """Ids of distinct words: encoded as one text, with a mark between them that no
         word holds, which is much faster than a call or a result for each."""
         lone = [w for w in words if _BETWEEN in w]
@@ -128,7 +136,6 @@ def write_token_files(docs: DataFrame, path: str, tokenizer: str, end_id: int, d
         if doc_ids:
             yield _block(part, block, doc_ids, ids, counts, encoder.id_bytes)
         doc_ids, ids, counts = [], [], []
-        encoder.words.forget()
         release_memory()
 
     pairs = docs.select(F.col(doc_id).cast("long").alias("doc_id"), F.col(text).alias("text"))
