@@ -19,6 +19,13 @@ def write_json_lines(docs: DataFrame, path: str) -> int:
     return spark.read.text(path).count()
 
 
+def read_json_lines(docs: DataFrame, path: str) -> DataFrame:
+    """The documents that :func:`write_json_lines` wrote from ``docs``, read from the files
+    instead of being built again.  Dates stay extended-JSON dates."""
+    schema = with_extended_json_dates(docs).schema
+    return docs.sparkSession.read.schema(schema).option("mode", "FAILFAST").json(path)
+
+
 def write_document_json_lines(docs: DataFrame, path: str) -> int:
     """Write a document collection for bulk import; see :func:`write_json_lines`."""
     return write_json_lines(docs, path)

@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import datetime as dt
 import json
 import math
 import os
@@ -12,9 +13,11 @@ import pyarrow.parquet as pq
 import pytest
 
 from docshift.operators import checks as C
+from docshift.operators import documents as D
 from docshift.plans import documents as jobs
 from docshift.plans.export import export_collections
 from docshift.sources.catalog import read_catalog
+from tests.conftest import normalized
 
 
 @pytest.fixture(scope="module", params=["sf0.01", "odd"])
@@ -123,3 +126,52 @@ def test_export_collections_counts_and_event_nulls(spark, source):
     assert len(events) == len(t["site_events"])
     assert all("product_id" in e for e in events)
     assert sum(e["product_id"] is None for e in events) == sum(e["product_id"] is None for e in t["site_events"])
+
+
+def test_export_builds_user_documents_once(spark):
+    """Order lines are read to build the documents, to count them and to find lost ones, and no
+    more; what is read back from the written files equals what was built.  All rows are made up."""
+    day = dt.datetime(2024, 1, 1)
+    users = spark.createDataFrame(
+        [(1, 'A "quoted"\nname\u2028', "a@x", "DE", 30, day), (1, None, "b@x", None, 200, day), (2, "B", None, "FR", None, day)],
+        "id long, name string, email string, country string, age int, created_at timestamp_ntz")
+    products = spark.createDataFrame(
+        [(1, "P", "c", -1.0, 5, day)], "id long, name string, category string, price double, stock int, created_at timestamp_ntz")
+    orders = spark.createDataFrame(
+        [(1, 1, "odd", 1.0, day), (2, 2, None, None, None), (3, None, "paid", 1.0, day), (4, 2, "paid", 1.0, day)],
+        "id long, user_id long, status string, total_amount double, created_at timestamp_ntz")
+    lines = spark.createDataFrame(
+        [(1, 1, 1, 0, 0.1, float("inf")), (2, 1, 9, None, -0.0, 1e-300), (3, 2, None, 2, None, None), (4, 3, 1, 1, 1.0, 1.0)],
+        "id long, order_id long, product_id long, quantity int, unit_price double, subtotal double")
+    reviews = spark.createDataFrame(
+        [(1, 1, 1, 9, "t", day), (2, 7, 7, None, None, day)],
+        "id long, user_id long, product_id long, rating int, review_text string, created_at timestamp_ntz")
+    events = spark.createDataFrame(
+        [(1, None, "view", None, "s", day, "{}")],
+        "id long, user_id long, event_type string, product_id long, session_id string, timestamp timestamp_ntz, metadata string")
+    read = spark.sparkContext.accumulator(0)
+
+    def counted(batches):
+        for batch in batches:
+            read.add(batch.num_rows)
+            yield batch
+
+    target = tempfile.mkdtemp(prefix="export-")
+    got = {r[0]: (r[1], r[2]) for r in export_collections(
+        spark, users, products, orders, lines.mapInArrow(counted, lines.schema), reviews, events, target).collect()}
+    assert read.value <= 3 * lines.count()
+
+    user_docs = D.user_documents(users, orders, lines, products)
+    built = {
+        "users": user_docs,
+        "products": D.product_documents(products, reviews),
+        "reviews": D.review_documents(reviews, products, users),
+        "events": D.event_documents(events),
+        "order_items_analytics": D.flatten_order_items(user_docs),
+    }
+    violations = Counter(r["collection"] for r in C.validate_collections(built).collect())
+    assert got == {name: (df.count(), violations[name]) for name, df in built.items()}
+    items = spark.read.schema(built["order_items_analytics"].schema).json(os.path.join(target, "order_items_analytics"))
+    assert normalized(items.collect()) == normalized(built["order_items_analytics"].collect())
+    counts = {r["level"]: (r["source_rows"], r["embedded_rows"]) for r in spark.read.parquet(os.path.join(target, "_counts")).collect()}
+    assert counts == {"users": (3, 3), "orders": (4, 4), "items": (4, 5)}
